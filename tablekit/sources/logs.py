@@ -99,10 +99,10 @@ def scan_ratings(lines: DataFrame, line_col: str = "line") -> Scan:
     """
     f = F.col("fields")
     n = F.size(f)
-    user = F.when(f[0].rlike(_INT), F.try_cast(f[0], "int"))
-    movie = F.when(f[1].rlike(_INT), F.try_cast(f[1], "int"))
-    rating = F.when(f[2].rlike(_DECIMAL), F.try_cast(f[2], "double"))
-    secs = F.when((n == 4) & f[3].rlike(_INT), F.try_cast(f[3], "long"))
+    user = F.when(f[0].rlike(_INT), (f[0]).try_cast("int"))
+    movie = F.when(f[1].rlike(_INT), (f[1]).try_cast("int"))
+    rating = F.when(f[2].rlike(_DECIMAL), (f[2]).try_cast("double"))
+    secs = F.when((n == 4) & f[3].rlike(_INT), (f[3]).try_cast("long"))
     tagged = lines.select(F.col(line_col).alias("line")).withColumn(
         "fields", split_fields(F.col("line"), "::")
     ).select(
@@ -134,7 +134,7 @@ def valid_ratings(lines: DataFrame, line_col: str = "line") -> DataFrame:
 # Combined log format, anchored at the line start; anything after the agent is
 # ignored: address, ident, user, [time], "request", status, bytes, "referer", "agent".
 ACCESS_LINE = (
-    r'^([0-9.]+) (\S+) (\S+) \[([^\]]+)\] "([^"]*)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)"'
+    r'^([0-9.]+) (\S+) (\S+) \[([^\]]* [+-][0-9]{4})\] "([^"]*)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)"'
 )
 _ACCESS_TIME = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
 
@@ -177,7 +177,7 @@ def scan_access(lines: DataFrame, line_col: str = "line") -> Scan:
         .otherwise(request)
         .alias("method"),
         access_field(line, 6).cast("int").alias("status"),
-        F.when(raw_bytes != "-", F.try_cast(raw_bytes, "long")).alias("bytes"),
+        F.when(raw_bytes != "-", (raw_bytes).try_cast("long")).alias("bytes"),
         F.when(referer != "-", referer).alias("referer"),
         access_field(line, 9).alias("agent"),
         _first_failure([(ok, "no match"), (ts.isNotNull(), "bad time")]).alias("reason"),
