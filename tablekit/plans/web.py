@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.distributions import chi2_p_value
 from tablekit.functions.time import utc_date
+from tablekit.operators.stats import chi_square_independence
 from tablekit.session import fresh_path, read_table
 from tablekit.sources.logs import ACCESS_LINE, access_field, access_match, scan_access
 
@@ -224,30 +225,6 @@ FROM s
 """
 
 
-def chi_square_independence(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Pearson chi-square test of independence between columns ``a`` and ``b``.
-
-    Empty cells count, but are never materialised: with margins r_i, c_j and
-    total N, sum over all cells of (o - e)^2 / e equals
-    sum over observed cells of o^2 / e minus N. Only observed cells and the
-    two margin tables are built, each a distributed aggregate.
-    """
-    cells = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("o"))
-    ra = cells.groupBy(a).agg(F.sum("o").alias("ra"))
-    cb = cells.groupBy(b).agg(F.sum("o").alias("cb"))
-    joined = cells.join(ra, a).join(cb, b)
-    out = joined.agg(
-        F.sum(F.col("o") * F.col("o") / (F.col("ra") * F.col("cb"))).alias("q"),
-        F.sum("o").alias("n"),
-        F.count_distinct(a).alias("ka"),
-        F.count_distinct(b).alias("kb"),
-    ).select(
-        (F.col("q") * F.col("n") - F.col("n")).alias("statistic"),
-        ((F.col("ka") - 1) * (F.col("kb") - 1)).cast("long").alias("dof"),
-    )
-    return out.withColumn("p_value", chi2_p_value(F.col("statistic"), F.col("dof")))
-
-
 def status_zip_independence(spark: SparkSession, root: str) -> DataFrame:
     """Chi-square independence of response status and visitor postal code
     over distinct views with a known postal code."""
