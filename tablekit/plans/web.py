@@ -11,6 +11,10 @@ task.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.fpm import PrefixSpan
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,3 +251,48 @@ def page_views_parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 PAGE_VIEWS_PARQUET_ROUNDTRIP_SQL = "SELECT * FROM page_views"
+
+
+def visit_survival(spark: SparkSession, root: str, open_window_minutes: int = 30) -> DataFrame:
+    """Weibull accelerated-failure-time model of visit length from its pages
+    and errors; quantiles 0.3 and 0.6 per visit.
+
+    time = duration / 1 s + 1; a visit whose last view lies within
+    ``open_window_minutes`` of the latest view in the data may still be open,
+    so it is censored.
+    """
+    visits = visit_summaries(spark, root)
+    latest = visits.agg(F.max("last_ts").alias("m")).first().m
+    data = visits.select(
+        "session_id",
+        (F.col("duration_ms") / 1000.0 + 1.0).alias("time"),
+        F.when(
+            F.col("last_ts") >= F.lit(latest) - F.expr(f"INTERVAL {int(open_window_minutes)} MINUTES"), 0.0
+        ).otherwise(1.0).alias("censor"),
+        "pages",
+        "errors",
+    )
+    vec = VectorAssembler(inputCols=["pages", "errors"], outputCol="features").transform(data)
+    aft = AFTSurvivalRegression(
+        labelCol="time", censorCol="censor", quantileProbabilities=[0.3, 0.6], quantilesCol="q"
+    )
+    model = aft.fit(vec)
+    q = vector_to_array("q")
+    return model.transform(vec).select("session_id", "prediction", q[0].alias("q30"), q[1].alias("q60"))
+
+
+def url_sequence_patterns(spark: SparkSession, root: str, min_support: float = 0.5, max_length: int = 5) -> DataFrame:
+    """Frequent page sequences within visits (PrefixSpan).
+
+    Each visit's views, once per view_id, ordered by time then view id, form
+    one sequence of one-page itemsets. The per-visit list is bounded by the
+    visit's length; PrefixSpan then mines the sequences in parallel.
+    """
+    views = _views(spark, root, ["session_id", "view_id", "ts", "url"]).dropDuplicates(["view_id"])
+    seqs = views.groupBy("session_id").agg(
+        F.array_sort(F.collect_list(F.struct("ts", "view_id", "url"))).alias("v")
+    ).select(F.transform("v", lambda x: F.array(x["url"])).alias("sequence"))
+    ps = PrefixSpan(minSupport=min_support, maxPatternLength=max_length, sequenceCol="sequence")
+    return ps.findFrequentSequentialPatterns(seqs).select(
+        F.col("sequence").alias("pattern"), F.col("freq").cast("long").alias("freq")
+    )

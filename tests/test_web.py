@@ -61,3 +61,39 @@ def test_view_sample_size(spark, sf001):
     k = W.view_sample(spark, sf001).count()
     assert abs(k - 0.1 * n) <= 4 * (0.09 * n) ** 0.5 + 1
     assert W.view_sample(spark, sf001).exceptAll(read_table(spark, sf001, "page_views")).count() == 0
+
+
+def test_visit_survival(spark, sf001):
+    got = W.visit_survival(spark, sf001).toPandas()
+    import numpy as np
+    assert len(got) == W.visit_summary(spark, sf001).count()
+    for c in ["prediction", "q30", "q60"]:
+        assert np.isfinite(got[c]).all() and (got[c] > 0).all()
+    assert (got.q30 <= got.q60).all()
+
+
+def _contains(seq, pat):
+    i = 0
+    for x in seq:
+        if i < len(pat) and x == pat[i]:
+            i += 1
+    return i == len(pat)
+
+
+@pytest.mark.parametrize("support", [0.5, 0.05])
+def test_url_sequence_patterns(spark, sf001, support):
+    import math
+    from pyspark.sql import functions as F
+    got = W.url_sequence_patterns(spark, sf001, min_support=support, max_length=2).collect()
+    v = spark.read.parquet(f"{sf001}/page_views.parquet").dropDuplicates(["view_id"]).toPandas()
+    seqs = [list(g.sort_values(["ts", "view_id"]).url) for _, g in v.groupby("session_id")]
+    need = math.ceil(support * len(seqs) - 1e-9)
+    for r in got:
+        pat = [x[0] for x in r.pattern]
+        assert sum(_contains(s, pat) for s in seqs) == r.freq >= need
+    singles = {}
+    for s in seqs:
+        for u in set(s):
+            singles[u] = singles.get(u, 0) + 1
+    exp = {u for u, c in singles.items() if c >= need}
+    assert {r.pattern[0][0] for r in got if len(r.pattern) == 1} == exp
