@@ -136,7 +136,7 @@ def specimen_cross_validation(spark: SparkSession, root: str) -> DataFrame:
     pipeline = _species_pipeline(lr, index_features=True)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 0.5]).addGrid(lr.elasticNetParam, [0.2, 0.8]).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3, seed=SEED, parallelism=2)
+    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3, seed=SEED, parallelism=6)
     fitted = cv.fit(train)
     metrics = list(fitted.avgMetrics)
     best = int(np.argmax(metrics))
@@ -155,7 +155,7 @@ def cross_validation_holdout_accuracy(spark: SparkSession, root: str) -> float:
     pipeline = _species_pipeline(lr, index_features=True)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 0.5]).addGrid(lr.elasticNetParam, [0.2, 0.8]).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3, seed=SEED, parallelism=2)
+    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3, seed=SEED, parallelism=6)
     best = cv.fit(train).bestModel
     return accuracy(_decode(best, best.transform(test)))
 

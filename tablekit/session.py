@@ -55,4 +55,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost executor recomputes from the checkpoint, not from the first round.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so writing the checkpoint does not compute it twice.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -49,7 +49,7 @@ def _pagerank_reference(edges, iterations=None, tol=None, rescale=False):
         r = new
         if iterations is not None and n == iterations:
             break
-        if tol is not None and moved <= tol * 0.15:
+        if tol is not None and moved <= tol:
             break
     if rescale:
         t = sum(r.values())
