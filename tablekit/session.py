@@ -8,19 +8,45 @@ test session, is a private folder created and registered.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (UDFs, pandas
+    functions, the streaming source): zip it once per application and add it
+    with ``addPyFile``, which Spark distributes to every executor."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tablekit-pkg-"), "tablekit.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` stored as ``{root}/{name}.parquet``.
 
     Passing ``columns`` projects at the scan so only those columns are read.
     """
+    ship_package(spark)
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
 

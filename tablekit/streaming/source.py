@@ -17,8 +17,11 @@ prunes the files and row groups outside the range.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -172,6 +175,10 @@ class TableReplaySource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the source with the session. Its classes are shipped by
+    value, so the Python processes that plan and read the stream need not
+    import this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TableReplaySource)
 
 
