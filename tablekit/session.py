@@ -8,10 +8,12 @@ test session, is a private folder created and registered.
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
 import zipfile
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,3 +88,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+@contextmanager
+def shuffle_width(spark: SparkSession, rows: int, rows_per_partition: int = 2_000_000):
+    """Within the block, shuffles use a partition count sized to ``rows``
+    (at least the cluster's default parallelism); the session's setting is
+    restored afterwards. Iterative jobs shuffle their state every round, so
+    a width sized to the data matters more there than anywhere else."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    width = max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_partition))
+    spark.conf.set(key, str(width))
+    try:
+        yield width
+    finally:
+        spark.conf.set(key, before)
