@@ -32,7 +32,7 @@ def test_closure_on_odd(spark, odd):
     assert_same(S.follow_closure(spark, odd), duck(odd, S.FOLLOW_CLOSURE_SQL))
 
 
-def _pagerank_reference(edges, iterations=None, tol=None, rescale=False):
+def _pagerank_by_hand(edges, iterations=None, tol=None, rescale=False):
     verts = sorted({v for e in edges for v in e})
     out = {}
     for s_, _ in edges:
@@ -62,14 +62,14 @@ def _edges(spark, root):
 
 
 def test_static_pagerank(spark, odd):
-    ref = _pagerank_reference(_edges(spark, odd), iterations=10, rescale=True)
+    ref = _pagerank_by_hand(_edges(spark, odd), iterations=10, rescale=True)
     got = {r.id: r.rank for r in S.static_pagerank(spark, odd).collect()}
     assert set(got) == set(ref)
     assert all(math.isclose(got[v], ref[v], rel_tol=1e-9) for v in ref)
 
 
 def test_follower_pagerank(spark, odd):
-    ref = _pagerank_reference(_edges(spark, odd), tol=1e-10)
+    ref = _pagerank_by_hand(_edges(spark, odd), tol=1e-10)
     got = {r.id: r.rank for r in S.follower_pagerank(spark, odd).collect()}
     handles = {r.id for r in spark.read.parquet(f"{odd}/profiles.parquet").select("id").collect()}
     assert set(got) == set(ref) & handles
