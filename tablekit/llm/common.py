@@ -31,6 +31,13 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), doc_number().alias("k"), text_mark().alias("t"), F.col("text").cast("string").alias("text"))
 
 
+def _write(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    # Shuffles of finished jobs are deleted once the JVM has collected their plans.
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
@@ -38,9 +45,25 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     lost executor costs a re-read. The files stay below the folder named by
     ``spark.checkpoint.dir``, like checkpoints.
     """
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, fresh_path(df.sparkSession, label))
+
+
+class Workspace:
+    """Staged tables that only serve to make another one: on leaving the
+    ``with`` block, the folder that this workspace created is deleted."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.path = spark, fresh_path(spark, label)
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        return _write(df, f"{self.path}/{name}")
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

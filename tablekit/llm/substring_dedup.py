@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablekit.llm import fingerprints as fp
 from tablekit.llm import repeats
-from tablekit.llm.common import keyed, read_documents, staged
+from tablekit.llm.common import Workspace, keyed, read_documents, staged
 
 #: Words in a seed, at most this many; shorter windows take a third of their length.
 SEED_WORDS = 12
@@ -35,26 +35,27 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     """Word ranges ``k, t, start, stop`` covered by windows of ``length`` words
     that start more than once in ``docs`` (``k, t, text``)."""
     seed = max(1, min(SEED_WORDS, length // 3 + 1))
-    places = staged(repeats.repeated_places(docs, repeats.word_sequence, length, seed, _window_prints(length), "array<long>"), "seeds")
-    whole = places.groupBy("context").count().where("count > 1").select("context", F.lit(None).cast("int").alias("i"))
-    windows = places.select("context", F.posexplode("content").alias("i", "print"))
-    shared = (
-        windows.groupBy("print").agg(F.min("context").alias("a"), F.max("context").alias("b"))
-        .where("a != b").select("print")
-    )
-    single = windows.join(shared, "print", "left_semi").select("context", "i")
-    matches = staged(
-        whole.union(single).groupBy("context").agg(F.max(F.isnull("i")).alias("whole"), F.collect_set("i").alias("starts")),
-        "matches",
-    )
-    at = F.col("first")
-    return (
-        places.select("context", "k", "t", "first", "n").join(matches, "context")
-        .select("k", "t", F.explode(F.when(
-            F.col("whole"), F.array(F.struct(at.alias("start"), (at + F.col("n") - 1 + length).alias("stop"))),
-        ).otherwise(F.transform("starts", lambda i: F.struct((at + i).alias("start"), (at + i + length).alias("stop"))))).alias("r"))
-        .select("k", "t", "r.start", "r.stop")
-    )
+    with Workspace(docs.sparkSession, "passages") as work:
+        places = work.table(
+            repeats.repeated_places(docs, repeats.word_sequence, length, seed, _window_prints(length), "array<long>"), "seeds")
+        whole = places.groupBy("context").count().where("count > 1").select("context", F.lit(None).cast("int").alias("i"))
+        windows = places.select("context", F.posexplode("content").alias("i", "print"))
+        shared = (
+            windows.groupBy("print").agg(F.min("context").alias("a"), F.max("context").alias("b"))
+            .where("a != b").select("print")
+        )
+        single = windows.join(shared, "print", "left_semi").select("context", "i")
+        matches = work.table(
+            whole.union(single).groupBy("context").agg(F.max(F.isnull("i")).alias("whole"), F.collect_set("i").alias("starts")),
+            "matches",
+        )
+        at = F.col("first")
+        return staged(
+            places.select("context", "k", "t", "first", "n").join(matches, "context")
+            .select("k", "t", F.explode(F.when(
+                F.col("whole"), F.array(F.struct(at.alias("start"), (at + F.col("n") - 1 + length).alias("stop"))),
+            ).otherwise(F.transform("starts", lambda i: F.struct((at + i).alias("start"), (at + i + length).alias("stop"))))).alias("r"))
+            .select("k", "t", "r.start", "r.stop"), "passage-ranges")
 
 
 def _without_words(ids: pa.Array, data: np.ndarray, bounds: np.ndarray, text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablekit.llm import fingerprints as fp
 from tablekit.llm import repeats
-from tablekit.llm.common import keyed, read_documents, staged
+from tablekit.llm.common import Workspace, keyed, read_documents, staged
 
 #: Bytes of the first buckets' q-grams; shorter strings take half their length.
 GRAM_BYTES = 40
@@ -49,45 +49,49 @@ def earlier_ranges(docs: DataFrame, length: int) -> DataFrame:
     """Byte ranges ``k, t, start, stop`` covered by strings of ``length`` bytes
     that also start earlier: under a smaller id, or under the same id further up."""
     gram = max(1, min(GRAM_BYTES, length // 2))
+    with Workspace(docs.sparkSession, "strings") as work:
+        places = work.table(
+            repeats.repeated_places(docs, repeats.byte_sequence, length, gram, _bytes_around(length), "binary"), "buckets")
+        slim = places.select("context", "k", "t", "first", "n")
+        heads = work.table(
+            slim.groupBy("context").agg(F.min(F.struct("k", "first", "t", "n")).alias("head"), F.count("*").alias("members")), "heads")
+        starts = work.table(_open_starts(places, heads, length), "starts")
+
+        # Buckets whose members agree as far as their strings reach: all but the first member go.
+        again = (
+            slim.join(heads.where("members > 1").select("context", F.col("head.k").alias("hk"), F.col("head.first").alias("hf")), "context")
+            .where("k > hk or (k = hk and first > hf)")
+            .select("k", "t", F.col("first").alias("start"), (F.col("first") + F.col("n") - 1 + length).alias("stop"))
+        )
+        # Full strings that stand in several buckets.
+        first = starts.groupBy("bucket").agg(F.min(F.struct("k", "start")).alias("head"))
+        single = (
+            starts.join(first, "bucket").where("k > head.k or (k = head.k and start > head.start)")
+            .select("k", "t", "start", (F.col("start") + length).alias("stop"))
+        )
+        return staged(again.union(single), "string-ranges")
+
+
+def _open_starts(places: DataFrame, heads: DataFrame, length: int) -> DataFrame:
+    """Refine the buckets whose q-gram has several contexts: ``k, t, start`` of
+    single strings that may stand in several of them, with their ``bucket``.
+    Only the first member of a context takes part; the others are gone anyway."""
     step = min(STEP, length)
-    places = staged(repeats.repeated_places(docs, repeats.byte_sequence, length, gram, _bytes_around(length), "binary"), "buckets")
-    slim = places.select("context", "k", "t", "first", "n")
-    heads = staged(
-        slim.groupBy("context").agg(F.min(F.struct("k", "first", "t", "n")).alias("head"), F.count("*").alias("members")), "bucket-heads")
-
-    # Buckets whose members agree as far as their strings reach: all but the first member go.
-    again = (
-        slim.join(heads.where("members > 1").select("context", F.col("head.k").alias("hk"), F.col("head.first").alias("hf")), "context")
-        .where("k > hk or (k = hk and first > hf)")
-        .select("k", "t", F.col("first").alias("start"), (F.col("first") + F.col("n") - 1 + length).alias("stop"))
-    )
-
-    # Next level: `step` neighbouring starts share the string that all of them contain.
     around = places.where(F.length("content") > 0).select("context", "content", "lead", "n")
+    # `step` neighbouring starts share the string that all of them contain.
     blocks = around.select(
         "context", "lead", "content",
         F.explode(F.sequence(F.floor((F.col("lead") - F.col("n") + 1) / step), F.floor(F.col("lead") / step))).alias("i"),
     ).select("context", "i", F.xxhash64("i", F.expr(f"substring(content, cast(lead - i * {step} + 1 as int), {length - step + 1})")).alias("bucket"))
     open_blocks = _in_shared_buckets(blocks).groupBy("context").agg(F.collect_list("i").alias("blocks"))
-
-    # Last level: single starts, identified by the full string.
-    starts = (
-        around.dropDuplicates(["context"]).join(open_blocks, "context")
-        .select("context", "lead", "n", "content", F.explode("blocks").alias("b"))
-        .select("context", "content", F.explode(F.sequence(
+    return (
+        around.dropDuplicates(["context"]).join(open_blocks, "context").join(heads.select("context", "head.k", "head.t", "head.first"), "context")
+        .select("k", "t", "first", "lead", "n", "content", F.explode("blocks").alias("b"))
+        .select("k", "t", "first", "content", F.explode(F.sequence(
             F.greatest(F.lit(0), F.col("lead") - F.col("b") * step - (step - 1)),
             F.least(F.col("n") - 1, F.col("lead") - F.col("b") * step))).alias("i"))
-        .select("context", "i", F.xxhash64(F.expr(f"substring(content, cast(i + 1 as int), {length})")).alias("bucket"))
-    )
-    placed = staged(
-        starts.join(heads.select("context", "head.*"), "context")
-        .select("bucket", "k", "t", (F.col("first") + F.col("i")).cast("int").alias("start")), "starts")
-    first = placed.groupBy("bucket").agg(F.min(F.struct("k", "start")).alias("head"))
-    single = (
-        placed.join(first, "bucket").where("k > head.k or (k = head.k and start > head.start)")
-        .select("k", "t", "start", (F.col("start") + length).alias("stop"))
+        .select(F.xxhash64(F.expr(f"substring(content, cast(i + 1 as int), {length})")).alias("bucket"), "k", "t", (F.col("first") + F.col("i")).cast("int").alias("start"))
     )
-    return again.union(single)
 
 
 def _without_bytes(ids: pa.Array, data: np.ndarray, bounds: np.ndarray, text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
