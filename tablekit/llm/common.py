@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,10 @@ from tablekit.session import fresh_path, ship_package
 #: A table of at most this many narrow rows is sent to every executor when joined.
 BROADCAST_ROWS = 200_000
 
+#: Bits of the tables that tell tasks which values occur elsewhere. They have
+#: this size for any input; a false hit only costs a row that a join drops.
+SLOT_BITS = 24
+
 #: Stands for an absent document id, and so orders such documents last.
 NO_ID = (1 << 63) - 1
 
@@ -75,3 +80,18 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 def read_documents(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
     ship_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def bit_table(df: DataFrame, column: str) -> np.ndarray:
+    """A table of ``2 ** SLOT_BITS`` bits with one set for the leading bits of each value."""
+    slot = F.shiftrightunsigned(column, 64 - SLOT_BITS) + 1
+    parts = df.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table = np.zeros(1 << (SLOT_BITS - 3), np.uint8)
+    for row in parts.collect():  # SLOT_BITS bound the size
+        table[(row.part - 1) * 4096 : row.part * 4096] = np.frombuffer(row.bits, np.uint8)
+    return table
+
+
+def in_table(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    slots = (prints.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    return (table[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1

@@ -17,10 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import fingerprints as fp
-from tablekit.llm.common import keyed, read_documents, staged
-
-#: Bits of the tables that tell tasks which terms and pairs the tests hold; their size is the same for any test set.
-SLOT_BITS = 24
+from tablekit.llm.common import bit_table, in_table, keyed, read_documents, staged
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII, in lower case.
 _WORD_BYTES = np.zeros(256, bool)
@@ -55,21 +52,6 @@ def phrases(items: DataFrame, length: int) -> DataFrame:
         emit, "item_id string, words array<long>")
 
 
-def _bits(df: DataFrame, column: str) -> np.ndarray:
-    """A table with a bit set for the leading bits of every value."""
-    slot = F.shiftrightunsigned(column, 64 - SLOT_BITS) + 1
-    parts = df.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    table = np.zeros(1 << (SLOT_BITS - 3), np.uint8)
-    for row in parts.collect():  # SLOT_BITS bound the size
-        table[(row.part - 1) * 4096 : row.part * 4096] = np.frombuffer(row.bits, np.uint8)
-    return table
-
-
-def _has(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    slots = (prints >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-    return (table[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
-
-
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return fp.scramble(a * np.uint64(3) + b)
 
@@ -82,7 +64,7 @@ def term_counts(docs: DataFrame, terms: np.ndarray) -> DataFrame:
         for batch in batches:
             for _, data, bounds in fp.pieces(batch, "text"):
                 prints = _words(data, bounds).prints
-                found, n = np.unique(prints[_has(table.value, prints)], return_counts=True)
+                found, n = np.unique(prints[in_table(table.value, prints)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([fp.signed(found), pa.array(n)], ["term", "n"])
 
     return docs.select("text").mapInArrow(emit, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -115,13 +97,13 @@ def postings(docs: DataFrame, rare: np.ndarray, pairs: np.ndarray, length: int)
             for rows, data, bounds in fp.pieces(batch, "text"):
                 words = _words(data, bounds)
                 first = words.firsts
-                at = np.flatnonzero(_has(rare_terms, words.prints))
+                at = np.flatnonzero(in_table(rare_terms, words.prints))
                 text = np.searchsorted(first, at, "right") - 1
                 found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)]
                 for apart in range(-reach, reach + 1):
                     ok = (at + apart >= first[text]) & (at + apart < first[text + 1])
                     pair = _pair(words.prints[at[ok]], words.prints[at[ok] + apart])
-                    hit = _has(rare_pairs, pair)
+                    hit = in_table(rare_pairs, pair)
                     found.append((at[ok][hit], text[ok][hit], np.full(int(hit.sum()), apart), pair[hit]))
                 at, text, apart, pair = (np.concatenate(x) for x in zip(*found))
                 near = at[:, None] + np.arange(-reach, reach + 1)
@@ -154,7 +136,7 @@ def phrase_matches(docs: DataFrame, items: DataFrame, length: int = 10) -> tuple
     docs = keyed(docs)
     wanted = staged(phrases(items, length).select("words").distinct(), "phrases")
     terms = wanted.select("words", F.posexplode("words").alias("offset", "term"))
-    counts = staged(term_counts(docs, _bits(terms, "term")), "term-counts")
+    counts = staged(term_counts(docs, bit_table(terms, "term")), "term-counts")
     # A phrase with a word that no text uses can't match.
     ranked = (
         terms.join(counts, "term")
@@ -165,7 +147,7 @@ def phrase_matches(docs: DataFrame, items: DataFrame, length: int = 10) -> tuple
                 (F.col("b.offset") - F.col("a.offset")).alias("gap"))
     )
     lookups = staged(ranked.mapInArrow(_pair_column("rare", "partner"), "words array<long>, rare long, offset int, partner long, gap int, pair long"), "lookups")
-    index = staged(postings(docs, _bits(lookups, "rare"), _bits(lookups, "pair"), length), "postings")
+    index = staged(postings(docs, bit_table(lookups, "rare"), bit_table(lookups, "pair"), length), "postings")
     start, n = F.col("place") - F.col("offset"), F.size("words")
     found = (
         index.where("pair is not null").join(lookups, "pair")
