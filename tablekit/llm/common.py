@@ -95,3 +95,20 @@ def bit_table(df: DataFrame, column: str) -> np.ndarray:
 def in_table(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
     slots = (prints.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
     return (table[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
+def _matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    wanted = small(keys.toDF("wanted_k", "wanted_t"))
+    k = F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID))
+    t = F.hash(docs["doc_id"].isNull(), docs["text"])
+    return docs.join(wanted, (k == wanted["wanted_k"]) & (t == wanted["wanted_t"]), how)
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` less those whose keys are in the staged table ``keys`` (``k, t``)."""
+    return _matched(docs, keys, "left_anti")
+
+
+def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those ``docs`` whose keys are in the staged table ``keys`` (``k, t``)."""
+    return _matched(docs, keys, "left_semi")

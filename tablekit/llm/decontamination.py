@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import fingerprints as fp
-from tablekit.llm.common import bit_table, in_table, keyed, read_documents, staged
+from tablekit.llm.common import bit_table, in_table, keyed, read_documents, staged, without
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII, in lower case.
 _WORD_BYTES = np.zeros(256, bool)
@@ -185,6 +185,13 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFr
     )
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
+    """Drop the documents that hold a phrase of ``length`` words of any item.
+    All columns are returned as they are."""
+    _, found = phrase_matches(docs, items, length)
+    return without(docs, staged(found.where("exact").select("k", "t").distinct(), "contaminated"))
+
+
 def contamination_report(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document that lie in 10-word phrases of the benchmark, with a digest of the items concerned."""
     found = contamination(read_documents(spark, root), read_documents(spark, root, "benchmark"), 10)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import fingerprints as fp
-from tablekit.llm.common import Workspace, bit_table, in_table, keyed, read_documents, small, staged
+from tablekit.llm.common import Workspace, bit_table, in_table, keyed, only, read_documents, staged, without
 
 SHINGLE_WORDS = 5
 SKETCHES = 24
@@ -224,10 +224,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     directly or through others form a class. Returns for every row ``doc_id``,
     ``class_id`` (the least id in its class), ``n_links`` (how many different
     texts its own was found similar to), ``first`` (true for the one row of
-    each class that stands for it) and the keys ``k, t``. Null texts and texts
-    without words are like nothing, each a class of its own; of rows equal in
-    id and text the result says ``first`` for all. Texts of fewer than five
-    words are only matched if equal.
+    each class that stands for it), ``has_words`` and the keys ``k, t``. Null texts
+    and texts without words are like nothing, each a class of its own; of rows
+    equal in id and text the result says ``first`` for all. Texts of fewer than
+    five words are only matched if equal.
     """
     base = keyed(docs)
     with Workspace(docs.sparkSession, "near-duplicates") as work:
@@ -247,10 +247,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
                 "doc_id", "k", "t",
                 F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                (F.col("root").isNull() | ((F.col("k") == F.col("head.k")) & (F.col("t") == F.col("head.t")))).alias("first")),
+                (F.col("root").isNull() | ((F.col("k") == F.col("head.k")) & (F.col("t") == F.col("head.t")))).alias("first"),
+                F.isnotnull("root").alias("has_words")),
             "duplicate-classes")
 
 
+def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Keep one document of every class that ``near_duplicate_classes`` finds,
+    the one with the least id, and all documents without words. All columns
+    are returned as they are."""
+    classes = near_duplicate_classes(docs, similarity)
+    kept = without(docs, staged(classes.where(~F.col("first")).select("k", "t").distinct(), "duplicates"))
+    repeated = staged(classes.where("first and has_words").groupBy("k", "t").count().where("count > 1").select("k", "t"), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    return without(kept, repeated).union(only(kept, repeated).dropDuplicates(["doc_id", "text"]))
+
+
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of each document at an edit similarity of 0.8."""
     return near_duplicate_classes(read_documents(spark, root), 0.8).select("doc_id", "class_id", "n_links", "first")
