@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import time
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +39,22 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), doc_number().alias("k"), text_mark().alias("t"), F.col("text").cast("string").alias("text"))
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now. It does so once
+    their plans have been collected as garbage, in Python and in the JVM. The
+    last plan goes late: listeners hold it for a moment after its job."""
+    for pause in (0.2, 0):
+        gc.collect()
+        time.sleep(pause)
+        spark.sparkContext._jvm.System.gc()
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
+    spark, schema = df.sparkSession, df.schema
     df.write.parquet(path)
-    # Shuffles of finished jobs are deleted once the JVM has collected their plans.
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    del df
+    free_shuffles(spark)
+    return spark.read.schema(schema).parquet(path)
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
