@@ -7,8 +7,10 @@ similarity, so candidates share at least one of several sketches. Candidates
 are then aligned word by word inside a band as wide as the allowed edits.
 
 Within a bucket of equal sketches, texts are not compared pair by pair but
-with the bucket's most central text. Those that do not match it choose a
-centre among themselves, and so on while that finds new links.
+with the bucket's most central text. Those that fail a comparison meet again in
+narrower buckets, of two, three, ... neighbouring sketches, with other
+centres, as long as that finds new links. Texts that only share a passage
+soon stand alone there.
 """
 
 from __future__ import annotations
@@ -167,21 +169,23 @@ def _aligned(pairs: DataFrame, similarity: float) -> DataFrame:
 
 def similar_texts(work: Workspace, docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` between different texts, named by fingerprint, that are similar enough."""
-    buckets = texts.select("print", F.explode("sketches").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = work.table(buckets.join(shared, "bucket"), "members")
-    # A text is central if its buckets are full: its sketches are those that most others kept.
-    centrality = members.groupBy("print").agg(F.sum("size").alias("score"))
-    lists = work.table(_word_lists(docs, centrality).dropDuplicates(["print"]), "word-lists")
-    left = work.table(members.join(centrality, "print").select("bucket", "print", "score"), "round-0")
-    links, tried, n = None, None, 0
+    left, lists, links, tried, n = texts, None, None, None, 0
     while True:
         n += 1
-        centres = left.groupBy("bucket").agg(F.max(F.struct("score", "print")).alias("c"), F.count("*").alias("size")).where("size > 1")
-        compared = work.table(
-            left.join(centres.select("bucket", F.col("c.print").alias("b")), "bucket").where("print != b")
-            .select("bucket", "score", F.col("print").alias("a"), "b"), f"compared-{n}")
-        pairs = compared.select("a", "b").distinct()
+        # Each sketch together with the n - 1 that follow it.
+        grouped = F.transform(F.sequence(F.lit(1), F.size("sketches") - (n - 1)), lambda i: F.xxhash64(F.slice("sketches", i, n)))
+        buckets = left.where(F.size("sketches") >= n).select("print", F.explode(grouped).alias("bucket"))
+        shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        members = work.table(buckets.join(shared, "bucket"), f"members-{n}")
+        # A text is central if its buckets are full: its sketches are those that most others kept.
+        centrality = work.table(members.groupBy("print").agg(F.sum("size").alias("score")), f"centrality-{n}")
+        if lists is None:
+            lists = work.table(_word_lists(docs, centrality).dropDuplicates(["print"]), "word-lists")
+        centres = members.join(centrality, "print").groupBy("bucket").agg(F.max(F.struct("score", "print")).alias("c"))
+        pairs = (
+            members.join(centres.select("bucket", F.col("c.print").alias("b")), "bucket").where("print != b")
+            .select(F.col("print").alias("a"), "b").distinct()
+        )
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         found = work.table(_aligned(
@@ -189,11 +193,11 @@ def similar_texts(work: Workspace, docs: DataFrame, texts: DataFrame, similarity
             .join(lists.select(F.col("print").alias("b"), F.col("words").alias("wb")), "b"), similarity), f"aligned-{n}")
         good = found.where("similar").select("a", "b")
         links = good if links is None else links.union(good)
-        if good.isEmpty():
+        if n == SKETCHES or good.isEmpty():
             return links
         tried = found.select("a", "b") if tried is None else tried.union(found.select("a", "b"))
-        left = work.table(
-            compared.join(links, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("print"), "score"), f"round-{n}")
+        failed = found.where("not similar")
+        left = texts.join(failed.select(F.col("a").alias("print")).union(failed.select("b")).distinct(), "print", "left_semi")
 
 
 def components(work: Workspace, links: DataFrame) -> DataFrame:
