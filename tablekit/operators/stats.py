@@ -116,7 +116,8 @@ def chi_square_independence(df: DataFrame, a: str, b: str) -> DataFrame:
     over observed cells of o^2 / (r_i c_j), minus N. Only observed cells and
     the two margin tables are built, each a distributed aggregate.
     """
-    cells = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("o"))
+    # Products of large counts overflow a long.
+    cells = df.groupBy(a, b).agg(F.count(F.lit(1)).cast("double").alias("o"))
     ra = cells.groupBy(a).agg(F.sum("o").alias("ra"))
     cb = cells.groupBy(b).agg(F.sum("o").alias("cb"))
     joined = cells.join(ra, a).join(cb, b)

@@ -221,7 +221,7 @@ def _centre_lookup(centres: list[list[float]], idx: F.Column) -> F.Column:
 
 def specimen_kmeans(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """k-means (k = 3, at most 20 iterations, seeded): cluster and centre per specimen."""
-    data = _assembler().transform(measured(spark, root))
+    data = _assembler().transform(labelled(spark, root))
     model = KMeans(k=k, maxIter=20, seed=SEED).fit(data)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     out = model.transform(data)
@@ -229,14 +229,14 @@ def specimen_kmeans(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def kmeans_cost(spark: SparkSession, root: str, k: int = 3) -> float:
-    data = _assembler().transform(measured(spark, root))
+    data = _assembler().transform(labelled(spark, root))
     return KMeans(k=k, maxIter=20, seed=SEED).fit(data).summary.trainingCost
 
 
 def specimen_bisecting_kmeans(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Bisecting k-means (k = 3, seeded); each centre is the mean of the
     specimens assigned to it (a k-row table joined back)."""
-    data = _assembler().transform(measured(spark, root))
+    data = _assembler().transform(labelled(spark, root))
     out = BisectingKMeans(k=k, seed=SEED).fit(data).transform(data).withColumnRenamed("prediction", "cluster")
     means = out.groupBy("cluster").agg(F.array(*[F.avg(c) for c in MEASURES]).alias("center"))
     return out.join(F.broadcast(means), "cluster").select("specimen_id", "cluster", "center")
@@ -245,7 +245,7 @@ def specimen_bisecting_kmeans(spark: SparkSession, root: str, k: int = 3) -> Dat
 def specimen_gaussian_mixture(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Three-component Gaussian mixture: most probable component and the
     component probabilities per specimen."""
-    data = _assembler().transform(measured(spark, root))
+    data = _assembler().transform(labelled(spark, root))
     model = GaussianMixture(k=k, seed=SEED).fit(data)
     out = model.transform(data)
     return out.select("specimen_id", F.col("prediction").alias("cluster"), vector_to_array("probability").alias("probability"))
@@ -253,7 +253,7 @@ def specimen_gaussian_mixture(spark: SparkSession, root: str, k: int = 3) -> Dat
 
 def gaussian_mixture_parameters(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Weights, means and covariance matrices (row-major) of the mixture."""
-    data = _assembler().transform(measured(spark, root))
+    data = _assembler().transform(labelled(spark, root))
     model = GaussianMixture(k=k, seed=SEED).fit(data)
     rows = [
         (i, float(w), [float(x) for x in g.mean], [float(x) for x in g.cov.toArray().ravel()])

@@ -40,6 +40,10 @@ FROM p, v GROUP BY point
 """
 
 
+#: Spark adds the partition number to a seed, so seeds of independent columns lie further apart than that.
+SEED_STEP = 1 << 32
+
+
 def random_normal_table(spark: SparkSession, root: str, seed: int = 7, rows_per_partition: int = 1_000_000) -> DataFrame:
     """Standard-normal draws x1, x2, x3 for indices 0..n-1, n the trial row count.
 
@@ -49,4 +53,4 @@ def random_normal_table(spark: SparkSession, root: str, seed: int = 7, rows_per_
     n = read_table(spark, root, "trial_samples", ["sample_id"]).count()
     parts = max(1, -(-n // rows_per_partition))
     base = spark.range(0, n, 1, parts).withColumnRenamed("id", "idx")
-    return base.select("idx", F.randn(seed).alias("x1"), F.randn(seed + 1).alias("x2"), F.randn(seed + 2).alias("x3"))
+    return base.select("idx", *[F.randn(seed + i * SEED_STEP).alias(f"x{i + 1}") for i in range(3)])

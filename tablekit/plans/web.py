@@ -207,7 +207,7 @@ def weekday_fit(spark: SparkSession, root: str) -> DataFrame:
     7 * sum o^2 / N - N, so empty weekdays need no row.
     """
     views = distinct_views(spark, root, ["view_id", "ts"])
-    observed = views.groupBy(F.dayofweek(utc_date("ts")).alias("dow")).agg(F.count(F.lit(1)).alias("o"))
+    observed = views.groupBy(F.dayofweek(utc_date("ts")).alias("dow")).agg(F.count(F.lit(1)).cast("double").alias("o"))
     stat = observed.agg(
         (7.0 * F.sum(F.col("o") * F.col("o")) / F.sum("o") - F.sum("o")).alias("statistic")
     )
@@ -255,7 +255,7 @@ PAGE_VIEWS_PARQUET_ROUNDTRIP_SQL = "SELECT * FROM page_views"
 
 def visit_survival(spark: SparkSession, root: str, open_window_minutes: int = 30) -> DataFrame:
     """Weibull accelerated-failure-time model of visit length from its pages
-    and errors; quantiles 0.3 and 0.6 per visit.
+    and errors; the median (``prediction``) and quantiles 0.3 and 0.6 per visit.
 
     time = duration / 1 s + 1; a visit whose last view lies within
     ``open_window_minutes`` of the latest view in the data may still be open,
@@ -274,11 +274,11 @@ def visit_survival(spark: SparkSession, root: str, open_window_minutes: int = 30
     )
     vec = VectorAssembler(inputCols=["pages", "errors"], outputCol="features").transform(data)
     aft = AFTSurvivalRegression(
-        labelCol="time", censorCol="censor", quantileProbabilities=[0.3, 0.6], quantilesCol="q"
+        labelCol="time", censorCol="censor", quantileProbabilities=[0.3, 0.5, 0.6], quantilesCol="q"
     )
     model = aft.fit(vec)
     q = vector_to_array("q")
-    return model.transform(vec).select("session_id", "prediction", q[0].alias("q30"), q[1].alias("q60"))
+    return model.transform(vec).select("session_id", q[1].alias("prediction"), q[0].alias("q30"), q[2].alias("q60"))
 
 
 def url_sequence_patterns(spark: SparkSession, root: str, min_support: float = 0.5, max_length: int = 5) -> DataFrame:
