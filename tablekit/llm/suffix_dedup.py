@@ -63,13 +63,15 @@ def earlier_ranges(docs: DataFrame, length: int) -> DataFrame:
             .where("k > hk or (k = hk and first > hf)")
             .select("k", "t", F.col("first").alias("start"), (F.col("first") + F.col("n") - 1 + length).alias("stop"))
         )
-        # Full strings that stand in several buckets.
-        first = starts.groupBy("bucket").agg(F.min(F.struct("k", "start")).alias("head"))
+        again = staged(again, "string-ranges")
+        # Full strings that stand in several buckets. One job after another, so that their shuffles don't add up.
+        first = work.table(
+            starts.groupBy("bucket").agg(F.min(F.struct("k", "start")).alias("head"), F.count("*").alias("n")).where("n > 1").drop("n"), "firsts")
         single = (
             starts.join(first, "bucket").where("k > head.k or (k = head.k and start > head.start)")
             .select("k", "t", "start", (F.col("start") + length).alias("stop"))
         )
-        return staged(again.union(single), "string-ranges")
+        return again.union(staged(single, "string-ranges"))
 
 
 def _open_starts(places: DataFrame, heads: DataFrame, length: int) -> DataFrame:
