@@ -36,13 +36,12 @@ def _bytes_around(length: int):
     return content
 
 
-def _in_shared_buckets(rows: DataFrame) -> DataFrame:
-    """The ``context, i`` of rows whose ``bucket`` is found in several contexts."""
-    shared = (
+def _in_shared_buckets(rows: DataFrame, work: Workspace) -> DataFrame:
+    """For each ``context``, its ``blocks`` (``i``) whose ``bucket`` is found in other contexts too."""
+    shared = work.table(
         rows.groupBy("bucket").agg(F.min("context").alias("a"), F.max("context").alias("b"))
-        .where("a != b").select("bucket")
-    )
-    return rows.join(shared, "bucket", "left_semi").select("context", "i").distinct()
+        .where("a != b").select("bucket"), "shared")
+    return work.table(rows.join(shared, "bucket", "left_semi").groupBy("context").agg(F.collect_set("i").alias("blocks")), "open")
 
 
 def earlier_ranges(docs: DataFrame, length: int) -> DataFrame:
@@ -55,7 +54,7 @@ def earlier_ranges(docs: DataFrame, length: int) -> DataFrame:
         slim = places.select("context", "k", "t", "first", "n")
         heads = work.table(
             slim.groupBy("context").agg(F.min(F.struct("k", "first", "t", "n")).alias("head"), F.count("*").alias("members")), "heads")
-        starts = work.table(_open_starts(places, heads, length), "starts")
+        starts = work.table(_open_starts(places, heads, length, work), "starts")
 
         # Buckets whose members agree as far as their strings reach: all but the first member go.
         again = (
@@ -74,7 +73,7 @@ def earlier_ranges(docs: DataFrame, length: int) -> DataFrame:
         return again.union(staged(single, "string-ranges"))
 
 
-def _open_starts(places: DataFrame, heads: DataFrame, length: int) -> DataFrame:
+def _open_starts(places: DataFrame, heads: DataFrame, length: int, work: Workspace) -> DataFrame:
     """Refine the buckets whose q-gram has several contexts: ``k, t, start`` of
     single strings that may stand in several of them, with their ``bucket``.
     Only the first member of a context takes part; the others are gone anyway."""
@@ -85,9 +84,9 @@ def _open_starts(places: DataFrame, heads: DataFrame, length: int) -> DataFrame:
         "context", "lead", "content",
         F.explode(F.sequence(F.floor((F.col("lead") - F.col("n") + 1) / step), F.floor(F.col("lead") / step))).alias("i"),
     ).select("context", "i", F.xxhash64("i", F.expr(f"substring(content, cast(lead - i * {step} + 1 as int), {length - step + 1})")).alias("bucket"))
-    open_blocks = _in_shared_buckets(blocks).groupBy("context").agg(F.collect_list("i").alias("blocks"))
+    open_blocks = _in_shared_buckets(blocks, work)
     return (
-        around.dropDuplicates(["context"]).join(open_blocks, "context").join(heads.select("context", "head.k", "head.t", "head.first"), "context")
+        around.join(open_blocks, "context").dropDuplicates(["context"]).join(heads.select("context", "head.k", "head.t", "head.first"), "context")
         .select("k", "t", "first", "lead", "n", "content", F.explode("blocks").alias("b"))
         .select("k", "t", "first", "content", F.explode(F.sequence(
             F.greatest(F.lit(0), F.col("lead") - F.col("b") * step - (step - 1)),
