@@ -5,130 +5,84 @@ p-value needs special functions. They are applied as Arrow-batched pandas
 UDFs to the (usually one-row) aggregate, so nothing is collected to the
 driver and the result stays a DataFrame column.
 
-The numerics follow the classic series / continued-fraction evaluation of
-the regularised incomplete gamma and beta functions.
+Chi-square and t tails are integrals of the density. With a suitable variable
+its logarithm is concave with its maximum, 0, at 0, for any number of degrees
+of freedom, so one quadrature serves both.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10_000
-
-
-def _gamma_p_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_q_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < _TINY:
-            d = _TINY
-        c = b + an / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_q(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x)."""
-    if x is None or a is None or math.isnan(x) or math.isnan(a) or a <= 0:
-        return float("nan")
-    if x <= 0:
-        return 1.0
-    if math.isinf(x):
-        return 0.0
-    if x < a + 1.0:
-        return max(0.0, 1.0 - _gamma_p_series(a, x))
-    return min(1.0, _gamma_q_fraction(a, x))
+#: What lies where the density is below exp(-DEPTH) of its height doesn't count.
+DEPTH = 45.0
+PANELS = 256
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(20)
+
+#: The normal distribution function on a grid, from which other values are expanded.
+_GRID = 64
+_NORMAL = np.array([math.erfc(-i / _GRID / math.sqrt(2)) / 2 for i in range(-9 * _GRID, 9 * _GRID + 1)])
+
+LogDensity = Callable[[np.ndarray], np.ndarray]
+
+
+def _reach(log_density: LogDensity, at: float, way: int) -> float:
+    """How far from ``at`` the density counts, within a factor of two."""
+    floor, far = log_density(at) - DEPTH, 1.0
+    while log_density(at + way * far) > floor:
+        far *= 2
+    while log_density(at + way * far / 2) < floor:
+        far /= 2
+    return far
+
+
+def _area(log_density: LogDensity, start: float, stop: float) -> float:
+    half = (stop - start) / PANELS / 2
+    middles = start + half * (2 * np.arange(PANELS) + 1)
+    return float((np.exp(log_density(middles[:, None] + half * _NODES)) @ _WEIGHTS).sum() * half)
+
+
+def _share_above(log_density: LogDensity, x: float) -> float:
+    """The part of the density's mass that lies above ``x``."""
+    with np.errstate(over="ignore"):
+        low, high = -_reach(log_density, 0.0, -1), _reach(log_density, 0.0, 1)
+        if x <= low:
+            return 1.0
+        if x > 0 and log_density(x) < -745:  # smaller than any double
+            return 0.0
+        below = _area(log_density, low, min(x, high))
+        above = _area(log_density, x, x + _reach(log_density, x, 1) if x > 0 else high)
+        return above / (above + below)
 
 
 def chi2_sf(stat: float, dof: float) -> float:
     """Upper tail P(X >= stat) of a chi-square with ``dof`` degrees of freedom."""
-    if stat is None or dof is None or dof <= 0:
+    if stat is None or dof is None or math.isnan(stat) or not 0 < dof < math.inf:
         return float("nan")
-    return gamma_q(dof / 2.0, stat / 2.0)
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    if abs(d) < _TINY:
-        d = _TINY
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_i(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
+    if stat <= 0:
         return 1.0
-    front = math.exp(
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
+    if math.isinf(stat):
+        return 0.0
+    # The variable is log(X / dof).
+    return _share_above(lambda v: dof / 2 * (v - np.expm1(v)), math.log(stat / dof))
 
 
 def t_two_sided(t: float, dof: float) -> float:
     """Two-sided p-value of Student's t statistic with ``dof`` degrees of freedom."""
-    if t is None or dof is None or math.isnan(t) or math.isnan(dof) or dof <= 0:
+    if t is None or dof is None or math.isnan(t) or not 0 < dof < math.inf:
         return float("nan")
     if math.isinf(t):
         return 0.0
-    return beta_i(dof / 2.0, 0.5, dof / (dof + t * t))
+    # The variable is asinh(t / sqrt(dof)), the density cosh(v) ** -dof.
+    return 2 * _share_above(
+        lambda v: -dof * (np.abs(v) + np.log1p(np.expm1(-2 * np.abs(v)) / 2)), math.asinh(abs(t) / math.sqrt(dof)))
 
 
 def kolmogorov_sf(lam: float) -> float:
@@ -137,18 +91,10 @@ def kolmogorov_sf(lam: float) -> float:
         return float("nan")
     if lam <= 0:
         return 1.0
-    if lam < 1.18:
-        # Small-lambda form: 1 - sqrt(2 pi)/lam * sum exp(-(2k-1)^2 pi^2 / (8 lam^2)).
-        y = math.pi * math.pi / (8.0 * lam * lam)
-        s = sum(math.exp(-((2 * k - 1) ** 2) * y) for k in range(1, 50))
-        return max(0.0, min(1.0, 1.0 - math.sqrt(2.0 * math.pi) / lam * s))
-    s = 0.0
-    for k in range(1, 101):
-        term = 2.0 * (-1) ** (k - 1) * math.exp(-2.0 * k * k * lam * lam)
-        s += term
-        if abs(term) < 1e-16:
-            break
-    return max(0.0, min(1.0, s))
+    k = np.arange(1, 21)
+    if lam < 1:  # of the two equal series, the one that converges fast here
+        return float(1 - math.sqrt(2 * math.pi) / lam * np.exp(-(((2 * k - 1) * math.pi / lam) ** 2) / 8).sum())
+    return float(2 * (np.exp(-2 * (k * lam) ** 2) * np.where(k % 2, 1, -1)).sum())
 
 
 def _series_map(fn, *cols: pd.Series) -> pd.Series:
@@ -189,10 +135,19 @@ def kolmogorov_p_value(lam: Column) -> Column:
     return _kolmogorov_sf_udf(lam.cast("double"))
 
 
+def normal_values(z: np.ndarray) -> np.ndarray:
+    """The standard normal distribution function, by Taylor expansion from the nearest grid point."""
+    z = np.clip(z, -9.0, 9.0)
+    near = np.rint(np.nan_to_num(z) * _GRID)
+    x, d = near / _GRID, z - near / _GRID
+    slope = np.exp(-x * x / 2) / math.sqrt(2 * math.pi)
+    series = d * (1 - d / 2 * (x - d / 3 * (x**2 - 1 - d / 4 * (x**3 - 3 * x - d / 5 * (x**4 - 6 * x**2 + 3)))))
+    return _NORMAL[near.astype(int) + 9 * _GRID] + slope * series
+
+
 @F.pandas_udf(DoubleType())
 def _normal_cdf_udf(x: pd.Series, mean: pd.Series, sd: pd.Series) -> pd.Series:
-    z = (x - mean) / (sd * math.sqrt(2.0))
-    return 0.5 * (1.0 + z.map(lambda v: math.erf(v) if pd.notna(v) else float("nan")))
+    return pd.Series(normal_values(((x - mean) / sd).to_numpy(float)))
 
 
 def normal_cdf(x: Column, mean: float, sd: float) -> Column:

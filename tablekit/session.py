@@ -2,8 +2,8 @@
 
 Jobs that write intermediate data (round trips, checkpoints of iterative
 loops, streaming state) put it below the folder the cluster names in
-``spark.checkpoint.dir``. Only when that setting is absent, as in a local
-test session, is a private folder created and registered.
+``spark.checkpoint.dir``. Only when that setting is absent do they choose a
+folder themselves.
 """
 
 from __future__ import annotations
@@ -57,14 +57,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session (or the context's
-    checkpoint directory). When neither is set, a private folder is made
-    and registered, which is what local sessions in tests rely on.
+    checkpoint directory). When neither is set, a folder is chosen and
+    registered: a private one if everything runs in one local process, else
+    one in the warehouse, which all executors share.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tablekit-")
+        master = spark.sparkContext.master
+        if master == "local" or master.startswith("local["):
+            root = tempfile.mkdtemp(prefix="tablekit-")
+        else:
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tablekit-{uuid.uuid4().hex[:12]}"
         spark.conf.set(_CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -92,3 +92,17 @@ def test_random_normal(spark, sf001):
     for c in ["x1", "x2", "x3"]:
         assert abs(a[c].mean()) <= 5 / math.sqrt(n) and abs(a[c].var() - 1) <= 0.1
     assert abs(np.corrcoef(a.x1, a.x2)[0, 1]) <= 5 / math.sqrt(n)
+
+
+def test_tails_match_closed_forms():
+    from tablekit.functions.distributions import chi2_sf, normal_values, t_two_sided
+
+    for x in (1e-8, 0.5, 3.0, 40.0, 1200.0):
+        assert chi2_sf(x, 2) == pytest.approx(math.exp(-x / 2), rel=1e-11)
+        assert chi2_sf(x, 4) == pytest.approx(math.exp(-x / 2) * (1 + x / 2), rel=1e-11)
+        assert t_two_sided(x, 1) == pytest.approx(2 / math.pi * math.atan(1 / x), rel=1e-11)
+    # With very many degrees of freedom both become normal tails.
+    assert chi2_sf(1e12 + math.sqrt(2e12), 1e12) == pytest.approx(math.erfc(math.sqrt(0.5)) / 2, abs=1e-6)
+    assert t_two_sided(1.5, 1e12) == pytest.approx(math.erfc(1.5 / math.sqrt(2)), rel=1e-9)
+    z = np.linspace(-8, 8, 1001)
+    assert normal_values(z) == pytest.approx([math.erfc(-x / math.sqrt(2)) / 2 for x in z], abs=1e-14)
