@@ -8,7 +8,7 @@ partitions users and movies into blocks and never broadcasts the ratings.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.relational import top_k_per_group
@@ -95,6 +95,29 @@ FROM v GROUP BY movie_id
 """
 
 
+def rating_drift(spark: SparkSession, root: str, least_shift: float = 0.5) -> DataFrame:
+    """Mean rating of each movie per week (Monday, UTC), with the ``shift`` since
+    its previous week with ratings, and whether that is ``least_shift`` or more."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("rated_at") / 86400).cast("int"))
+    weeks = (
+        ratings(spark, root).where("rated_at is not null")
+        .groupBy("movie_id", F.trunc(day, "week").alias("week"))
+        .agg(F.count("*").alias("ratings"), F.avg(F.col("rating").cast("double")).alias("mean"))
+    )
+    before = F.lag("mean").over(Window.partitionBy("movie_id").orderBy("week"))
+    return weeks.withColumn("shift", F.round(F.col("mean") - before, 6)).withColumn(
+        "changed", F.coalesce(F.abs("shift") >= least_shift, F.lit(False)))
+
+
+RATING_DRIFT_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}),
+w AS (SELECT movie_id, CAST(date_trunc('week', rated_at) AS DATE) AS week, count(*) AS ratings, avg(CAST(rating AS DOUBLE)) AS mean
+      FROM v WHERE rated_at IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, round(mean - lag(mean) OVER (PARTITION BY movie_id ORDER BY week), 6) AS shift FROM w)
+SELECT *, coalesce(abs(shift) >= 0.5, false) AS changed FROM s
+"""
+
+
 def user_top_rated(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each user's ``k`` highest-rated movies (best rating per movie), ties by movie id."""
     best = ratings(spark, root).groupBy("user_id", "movie_id").agg(F.max("rating").alias("rating"))

@@ -24,7 +24,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler, VectorIndexer
+from pyspark.ml.feature import IndexToString, RFormula, StandardScaler, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -389,3 +389,26 @@ def palustris_gbt(spark: SparkSession, root: str) -> DataFrame:
     train, test = _palustris_split(spark, root)
     model = GBTClassifier(maxIter=10, seed=SEED).fit(train)
     return model.transform(test).select("specimen_id", "label", "prediction")
+
+
+def linear_effects(df: DataFrame, formula: str) -> DataFrame:
+    """Least-squares estimate and standard error of each term of an R formula.
+
+    Text columns become 0/1 terms named ``column=value``; the alphabetically
+    first value is the base.
+    """
+    design = RFormula(formula=formula, stringIndexerOrderType="alphabetDesc").fit(df).transform(df)
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    model = LinearRegression(solver="normal").fit(design)
+    groups = design.schema["features"].metadata["ml_attr"]["attrs"].values()
+    names = [a["name"] for a in sorted((a for g in groups for a in g), key=lambda a: a["idx"])]
+    for text in texts:
+        names = [f"{text}={n[len(text) + 1:]}" if n.startswith(f"{text}_") else n for n in names]
+    values = zip([*names, "intercept"], [*model.coefficients, model.intercept], model.summary.coefficientStandardErrors)
+    return df.sparkSession.createDataFrame(
+        [(n, float(c), float(e)) for n, c, e in values], "term string, coefficient double, std_error double")
+
+
+def species_effect_model(spark: SparkSession, root: str) -> DataFrame:
+    """How petal width depends on species, sepal length and petal length."""
+    return linear_effects(labelled(spark, root), "petal_width ~ species + sepal_length + petal_length")

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import AFTSurvivalRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.distributions import chi2_p_value
@@ -89,6 +89,41 @@ def access_lines_parse(spark: SparkSession, root: str) -> DataFrame:
     return scan_access(read_table(spark, root, "access_lines")).rows
 
 
+def client_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each ``ip``: a new one starts after more than ``gap_minutes`` of silence.
+
+    Requests are first summed per time slot as long as the gap. A slot never
+    holds a break, so only slots need ordering, and their number is bounded by
+    the time covered, however busy an address is.
+    """
+    slot = F.floor(F.unix_micros("ts") / (gap_minutes * 60_000_000))
+    pages = requests.groupBy("ip", slot.alias("slot"), "request").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("requests"),
+        F.count_if(F.col("status") != 200).alias("errors"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"))
+    by_time = Window.partitionBy("ip").orderBy("slot")
+    silence = F.unix_micros("from_ts") - F.unix_micros(F.lag("to_ts").over(by_time))
+    slots = (
+        pages.groupBy("ip", "slot").agg(F.min("first_ts").alias("from_ts"), F.max("last_ts").alias("to_ts"))
+        .withColumn("starts", F.coalesce(silence > gap_minutes * 60_000_000, F.lit(True)).cast("int"))
+        .select("ip", "slot", F.sum("starts").over(by_time).alias("session"))
+    )
+    return (
+        pages.join(slots, ["ip", "slot"]).groupBy("ip", "session", "request")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+             *(F.sum(c).alias(c) for c in ("requests", "errors", "bytes")))
+        .groupBy("ip", "session")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.count("*").alias("pages"),
+             *(F.sum(c).alias(c) for c in ("requests", "errors", "bytes")))
+        .select("ip", "first_ts", "last_ts", F.floor((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / 1000).alias("duration_ms"),
+                "requests", "pages", "errors", "bytes")
+    )
+
+
+def access_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each client address in the server log, split at 30 minutes of silence."""
+    return client_sessions(access_lines_parse(spark, root))
+
+
 # ------------------------------------------------------------------ page views
 
 
