@@ -13,8 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Texts are taken in pieces of about this many bytes; one longer text is a piece of its own.
-PIECE_BYTES = 1 << 20
+#: Texts are taken in pieces of about this many bytes, whose arrays fit a
+#: processor's cache; one longer text is a piece of its own.
+PIECE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C13
 _powers = np.ones(1, np.uint64)
@@ -58,10 +59,17 @@ class Runs:
     def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return scramble((self.sums[stop] - self.sums[start]) * _inverses[start])
 
+    def raw(self, length: int) -> np.ndarray:
+        """Raw values of all runs of ``length`` elements, by start. Their
+        leading bits order runs at random, but are no fingerprints."""
+        n = max(0, len(self.sums) - length)
+        values = self.sums[length:] - self.sums[:n]
+        values *= _inverses[:n]
+        return values
+
     def every(self, length: int) -> np.ndarray:
         """Fingerprints of all runs of ``length`` elements, by start."""
-        n = max(0, len(self.sums) - length)
-        return scramble((self.sums[length:] - self.sums[:n]) * _inverses[:n])
+        return scramble(self.raw(length))
 
 
 def pieces(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -124,28 +132,32 @@ def anchors(runs: Runs, firsts: np.ndarray, length: int, seed: int) -> tuple[np.
     each stretch of windows of one text that share an anchor: text number,
     first window, last window, place of the anchor, and its fingerprint.
     """
-    n = int(firsts[-1])
-    prints = runs.every(seed)
-    if n < length:
+    last_start = firsts[1:] - length  # of each text's windows
+    texts = np.flatnonzero(last_start >= firsts[:-1])
+    if not len(texts):
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
-    bits = np.uint64(max(1, int(len(prints)).bit_length()))
-    least = (prints >> bits << bits) | np.arange(len(prints), dtype=np.uint64)
+    # Each place's rank by 32 bits of content, with the place itself below them: a text has less than 2**32 elements.
+    least = runs.raw(seed)
+    bits = np.uint64(32)
+    least >>= bits
+    least <<= bits
+    least |= np.arange(len(least), dtype=np.uint64)
     span, width = 1, length - seed + 1
     while span < width:
         step = min(span, width - span)
         least = np.minimum(least[:-step], least[step:])
         span += step
-    at = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)  # by window start
-    sizes = np.diff(firsts)
-    text = np.repeat(np.arange(len(sizes)), np.maximum(0, sizes - length + 1))
-    before = np.concatenate([[0], np.cumsum(np.maximum(0, sizes - length + 1))])[:-1]
-    window = np.arange(len(text)) - before[text] + firsts[:-1][text]
-    anchor = at[window]
-    new = np.ones(len(text), bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+    # By window start now. Stretches begin with a text or where the anchor changes.
+    new = np.zeros(len(least), bool)
+    np.not_equal(least[1:], least[:-1], out=new[1:])
+    new[firsts[texts]] = True
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(text)) - 1
-    return text[first], window[first], window[last], anchor[first], prints[anchor[first]]
+    text = texts[np.searchsorted(firsts[texts], first, "right") - 1]
+    inside = first <= last_start[text]
+    last = np.minimum(np.append(first[1:], len(least)) - 1, last_start[text])
+    text, first, last = text[inside], first[inside], last[inside]
+    anchor = (least[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return text, first, last, anchor, runs.of(anchor, anchor + seed)
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
