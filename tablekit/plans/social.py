@@ -300,10 +300,15 @@ def profiles_jdbc_roundtrip(spark: SparkSession, root: str, url: str | None = No
     url = url or "jdbc:derby:memory:tablekit;create=true"
     derby = url.startswith("jdbc:derby")
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if derby else {}
-    # Spark binds null strings as CLOB for Derby, which a VARCHAR column
-    # rejects; there the nullable name column keeps the default CLOB type.
-    types = "handle VARCHAR(64)" + ("" if derby else ", name VARCHAR(128)")
     profiles = _profiles(spark, root)
-    profiles.write.mode("overwrite").option("createTableColumnTypes", types).jdbc(url, table, properties=props)
-    back = spark.read.jdbc(url, table, properties=props)
+    # Spark binds null strings as CLOB for Derby, which a VARCHAR column
+    # rejects. Rows without a name are appended without that column there.
+    named = profiles.where(F.col("name").isNotNull()) if derby else profiles
+    named.write.mode("overwrite").option("createTableColumnTypes", "handle VARCHAR(64), name VARCHAR(128)").jdbc(url, table, properties=props)
+    if derby:
+        profiles.where(F.col("name").isNull()).drop("name").write.mode("append").jdbc(url, table, properties=props)
+    ids = profiles.agg(F.min("id").alias("least"), F.max("id").alias("most")).first()
+    ranges = {} if ids.least is None else {
+        "column": "id", "lowerBound": ids.least, "upperBound": ids.most + 1, "numPartitions": spark.sparkContext.defaultParallelism}
+    back = spark.read.jdbc(url, table, properties=props, **ranges)
     return back.select(*[F.col(c).cast(profiles.schema[c].dataType).alias(c) for c in PROFILE_COLUMNS])

@@ -20,6 +20,9 @@ from tablekit.streaming.source import Staged, stage_table
 
 ROWS_PER_TRIGGER = 50_000
 
+#: What sliding windows are put together from; divides their sizes and slides.
+PANE = "1 second"
+
 
 def stage_views(spark: SparkSession, root: str) -> Staged:
     """Stage page views for replay in arrival order."""
@@ -42,6 +45,24 @@ def _run(df: DataFrame, name: str, mode: str = "update", trigger: str = "0 secon
     return sink
 
 
+def _pane_counts(stream: DataFrame, pane: str, keys: list[str], watermark: str, name: str) -> DataFrame:
+    """Final counts ``pane_start, *keys, n, errors`` of panes that don't overlap.
+    Sliding windows are sums of panes, so the stream counts each row once
+    however many windows hold it."""
+    counts = _windowed_counts(stream, pane, pane, keys, watermark).select(F.col("w.start").alias("pane_start"), *keys, "n", "errors")
+    return S.last_write_wins(stream.sparkSession, _run(counts, name), ["pane_start", *keys], ["n", "errors"])
+
+
+def _slide(panes: DataFrame, size: str, slide: str, keys: list[str]) -> DataFrame:
+    """Sum panes into the windows that hold them. ``size`` and ``slide`` are
+    multiples of the pane, so a pane lies in a window if its start does."""
+    return (
+        panes.groupBy(F.window("pane_start", size, slide).alias("w"), *keys)
+        .agg(F.sum("n").alias("n"), F.sum("errors").alias("errors"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "n", "errors")
+    )
+
+
 def _windowed_counts(stream: DataFrame, size: str, slide: str, keys: list[str], watermark: str) -> DataFrame:
     w = F.window("arrived_at", size, slide)
     return (
@@ -64,22 +85,16 @@ def page_view_batch_counts(spark: SparkSession, root: str) -> DataFrame:
 def page_view_sliding_counts(spark: SparkSession, root: str, size: str = "10 seconds", slide: str = "2 seconds") -> DataFrame:
     """Views per URL over 10-second arrival windows sliding every 2 seconds."""
     stream = stage_views(spark, root).stream(rows_per_trigger=ROWS_PER_TRIGGER)
-    counts = _windowed_counts(stream, size, slide, ["url"], size).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "url", "n"
-    )
-    sink = _run(counts, "page_view_sliding_counts")
-    return S.last_write_wins(spark, sink, ["window_start", "url"], ["window_end", "n"])
+    panes = _pane_counts(stream, PANE, ["url"], size, "page_view_sliding_counts")
+    return _slide(panes, size, slide, ["url"]).drop("errors")
 
 
 def zip_error_rate(spark: SparkSession, root: str, size: str = "30 seconds", slide: str = "2 seconds", threshold: float = 0.05) -> DataFrame:
     """Share of non-200 views per postal code (null code its own group) over
     30-second windows sliding every 2 seconds; alert when it reaches 5%."""
     stream = stage_views(spark, root).stream(rows_per_trigger=ROWS_PER_TRIGGER)
-    counts = _windowed_counts(stream, size, slide, ["zip"], size).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "zip", F.col("n").alias("views"), "errors"
-    )
-    sink = _run(counts, "zip_error_rate")
-    final = S.last_write_wins(spark, sink, ["window_start", "zip"], ["window_end", "views", "errors"])
+    panes = _pane_counts(stream, PANE, ["zip"], size, "zip_error_rate")
+    final = _slide(panes, size, slide, ["zip"]).withColumnRenamed("n", "views")
     ratio = F.col("errors").cast("double") / F.col("views")
     return final.select(
         "window_start", "window_end", "zip", "views", "errors", ratio.alias("error_ratio"), (ratio >= F.lit(threshold)).alias("alert")
@@ -90,19 +105,12 @@ def active_users_windowed(spark: SparkSession, root: str, size: str = "15 second
     """Exact distinct signed-in users per 15-second arrival window sliding
     every 2 seconds; a window of only anonymous views has 0.
 
-    The stream keeps one state row per (window, user); the distinct count
+    The stream keeps one state row per pane and user; the distinct count
     per window is an aggregation of those rows.
     """
     stream = stage_views(spark, root).stream(rows_per_trigger=ROWS_PER_TRIGGER)
-    per_user = (
-        stream.withWatermark("arrived_at", size)
-        .groupBy(F.window("arrived_at", size, slide).alias("w"), "user_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id", "n")
-    )
-    sink = _run(per_user, "active_users_windowed")
-    rows = S.last_write_wins(spark, sink, ["window_start", "user_id"], ["window_end", "n"])
-    return rows.groupBy("window_start", "window_end").agg(F.count_distinct("user_id").alias("users"))
+    panes = _pane_counts(stream, PANE, ["user_id"], size, "active_users_windowed")
+    return _slide(panes, size, slide, ["user_id"]).groupBy("window_start", "window_end").agg(F.count_distinct("user_id").alias("users"))
 
 
 def known_user_views(spark: SparkSession, root: str) -> DataFrame:
