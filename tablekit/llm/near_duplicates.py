@@ -6,11 +6,10 @@ order. Two texts agree on a sketch with a chance that follows their edit
 similarity, so candidates share at least one of several sketches. Candidates
 are then aligned word by word inside a band as wide as the allowed edits.
 
-Within a bucket of equal sketches, texts are not compared pair by pair but
-with the bucket's most central text. Those that fail a comparison meet again in
-narrower buckets, of two, three, ... neighbouring sketches, with other
-centres, as long as that finds new links. Texts that only share a passage
-soon stand alone there.
+Within a bucket of equal sketches, texts are first compared with the bucket's
+most central text, which joins most copies to one class. All pairs of a bucket
+that are still in different classes follow. Marks of their words tell for most
+of them that they differ too much; the others are aligned.
 """
 
 from __future__ import annotations
@@ -29,6 +28,10 @@ SHINGLE_WORDS = 5
 SKETCHES = 24
 #: k-mers in each sketch.
 KEPT = 2
+#: 64-bit columns that hold the marks of a text's words.
+MARKS = 16
+#: Larger buckets are compared in cells of about this many texts a side, by different tasks.
+CELL_TEXTS = 1000
 
 
 def _labelled(prints: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -133,8 +136,18 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(emit, "doc_id long, k long, t int, print long, sketches array<long>")
 
 
+def word_marks(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each text, ``MARKS`` columns of bits: whether an odd number of its
+    words fall on each. An edit changes at most two bits."""
+    marks = np.zeros((len(sizes), MARKS), np.uint64)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    np.bitwise_xor.at(marks, (text, (codes >> 6) % MARKS), np.uint64(1) << (codes & 63).astype(np.uint64))
+    return fp.signed(marks)
+
+
 def _word_lists(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``print, words`` (32 bits for each word) of the texts that ``wanted`` (``print``) names, and of few others."""
+    """``print, n, words`` (32 bits for each of ``n`` words) and marks ``m0, m1, ...``
+    of the texts that ``wanted`` (``print``) names, and of few others."""
     table = docs.sparkSession.sparkContext.broadcast(bit_table(wanted, "print"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +161,12 @@ def _word_lists(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 codes = (words.prints[fp.spread(first[:-1][take], sizes)] >> np.uint64(32)).astype(np.uint32)
                 lists = pa.BinaryArray.from_buffers(pa.binary(), len(take), [
                     None, pa.py_buffer((np.concatenate([[0], np.cumsum(sizes)]) * 4).astype(np.int32)), pa.py_buffer(codes)])
-                yield pa.RecordBatch.from_arrays([pa.array(fp.signed(whole[take])), lists], ["print", "words"])
+                marks = word_marks(codes, sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(fp.signed(whole[take])), pa.array(sizes, pa.int64()), lists, *(pa.array(marks[:, i]) for i in range(MARKS))],
+                    ["print", "n", "words", *(f"m{i}" for i in range(MARKS))])
 
-    return docs.mapInArrow(emit, "print long, words binary")
+    return docs.mapInArrow(emit, "print long, n long, words binary, " + ", ".join(f"m{i} long" for i in range(MARKS)))
 
 
 def _aligned(pairs: DataFrame, similarity: float) -> DataFrame:
@@ -167,53 +183,77 @@ def _aligned(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.select("a", "b", "wa", "wb").mapInArrow(emit, "a long, b long, similar boolean")
 
 
-def similar_texts(work: Workspace, docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` between different texts, named by fingerprint, that are similar enough."""
-    left, lists, links, tried, n = texts, None, None, None, 0
-    while True:
-        n += 1
-        # Each sketch together with the n - 1 that follow it.
-        grouped = F.transform(F.sequence(F.lit(1), F.size("sketches") - (n - 1)), lambda i: F.xxhash64(F.slice("sketches", i, n)))
-        buckets = left.where(F.size("sketches") >= n).select("print", F.explode(grouped).alias("bucket"))
-        shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members = work.table(buckets.join(shared, "bucket"), f"members-{n}")
-        # A text is central if its buckets are full: its sketches are those that most others kept.
-        centrality = work.table(members.groupBy("print").agg(F.sum("size").alias("score")), f"centrality-{n}")
-        if lists is None:
-            lists = work.table(_word_lists(docs, centrality).dropDuplicates(["print"]), "word-lists")
-        centres = members.join(centrality, "print").groupBy("bucket").agg(F.max(F.struct("score", "print")).alias("c"))
-        pairs = (
-            members.join(centres.select("bucket", F.col("c.print").alias("b")), "bucket").where("print != b")
-            .select(F.col("print").alias("a"), "b").distinct()
-        )
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        found = work.table(_aligned(
-            pairs.join(lists.select(F.col("print").alias("a"), F.col("words").alias("wa")), "a")
-            .join(lists.select(F.col("print").alias("b"), F.col("words").alias("wb")), "b"), similarity), f"aligned-{n}")
-        good = found.where("similar").select("a", "b")
-        links = good if links is None else links.union(good)
-        if n == SKETCHES or good.isEmpty():
-            return links
-        tried = found.select("a", "b") if tried is None else tried.union(found.select("a", "b"))
-        failed = found.where("not similar")
-        left = texts.join(failed.select(F.col("a").alias("print")).union(failed.select("b")).distinct(), "print", "left_semi")
+def _open_pairs(members: DataFrame, lists: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of one bucket in different classes that may be similar by
+    the marks of their words. ``members`` has ``print, bucket, size, root``."""
+    marks = [f"m{i}" for i in range(MARKS)]
+    cells = F.ceil(F.col("size") / CELL_TEXTS).cast("int")
+    # Each text has a number below the bucket's number of cells a side, and goes to every cell of its row and column.
+    placed = (
+        members.join(lists.select("print", "n", *marks), "print").withColumn("cells", cells)
+        .withColumn("own", F.pmod(F.xxhash64("print"), F.col("cells")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+        .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "print", "root", "n", *marks)
+    )
+    left, right = placed.alias("l"), placed.alias("r")
+    differ = sum((F.bit_count(F.col(f"l.{m}").bitwiseXOR(F.col(f"r.{m}"))) for m in marks), F.lit(0))
+    longer, shorter = F.greatest("l.n", "r.n"), F.least("l.n", "r.n")
+    most = F.floor((1 - similarity) * longer + 1e-9)
+    once = ((F.col("l.own") == F.col("l.x")) & (F.col("r.own") == F.col("r.y"))
+            & ((F.col("l.x") < F.col("l.y")) | (F.col("l.print") < F.col("r.print"))))
+    same = (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.x") == F.col("r.x")) & (F.col("l.y") == F.col("r.y"))
+    return (
+        left.join(right, same & once & (F.col("l.root") != F.col("r.root")) & (longer - shorter <= most) & (differ <= 2 * most))
+        .select(F.least("l.print", "r.print").alias("a"), F.greatest("l.print", "r.print").alias("b")).distinct()
+    )
 
 
-def components(work: Workspace, links: DataFrame) -> DataFrame:
+def similar_texts(work: Workspace, docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between different texts, named by fingerprint, that are
+    similar enough. Any two similar texts with a common sketch are linked,
+    directly or through others."""
+    buckets = texts.select("print", F.explode("sketches").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = work.table(buckets.join(shared, "bucket"), "members")
+    # A text is central if its buckets are full: its sketches are those that most others kept.
+    centrality = work.table(members.groupBy("print").agg(F.sum("size").alias("score")), "centrality")
+    lists = work.table(_word_lists(docs, centrality).dropDuplicates(["print"]), "word-lists")
+
+    def aligned(pairs: DataFrame, name: str) -> DataFrame:
+        return work.table(_aligned(
+            pairs.join(lists.select(F.col("print").alias("a"), F.col("words").alias("wa")), "a")
+            .join(lists.select(F.col("print").alias("b"), F.col("words").alias("wb")), "b"), similarity).where("similar").select("a", "b"), name)
+
+    centres = work.table(
+        members.join(centrality, "print").groupBy("bucket").agg(F.max(F.struct("score", "print")).alias("c")).select("bucket", F.col("c.print").alias("centre")), "centres")
+    links = aligned(
+        members.join(centres, "bucket").where("print != centre")
+        .select(F.least("print", "centre").alias("a"), F.greatest("print", "centre").alias("b")).distinct(), "centre-links")
+    # The centre has met all others of its bucket. Those are done as well if they are in one class.
+    roots = components(work, links, "centre-classes")
+    rest = (
+        members.where("size > 2").join(centres, "bucket").where("print != centre")
+        .join(roots.withColumnRenamed("v", "print"), "print", "left").select("print", "bucket", "size", F.coalesce("root", "print").alias("root"))
+    )
+    rest = work.table(rest, "rest")
+    several = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
+    return links.union(aligned(work.table(_open_pairs(rest.join(several, "bucket"), lists, similarity), "open-pairs"), "other-links"))
+
+
+def components(work: Workspace, links: DataFrame, name: str = "classes") -> DataFrame:
     """``v, root``: the least vertex that each vertex of ``links`` (``a, b``) is
     connected with, by alternating large-star and small-star steps (Kiveris et al. 2014)."""
-    edges, before, n = work.table(links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("root")).distinct(), "edges-0"), None, 0
+    edges, before, n = work.table(links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("root")).distinct(), f"{name}-edges-0"), None, 0
     while True:
         both = edges.union(edges.select(F.col("root").alias("v"), F.col("v").alias("root"))).toDF("v", "u")
         least = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("m"))
         large = both.join(least, "v").where("u > v").select(F.col("u").alias("v"), F.col("m").alias("root")).distinct()
         n += 1
-        large = work.table(large, f"large-{n}")
+        large = work.table(large, f"{name}-large-{n}")
         least = large.groupBy("v").agg(F.min("root").alias("m"))
         joined = large.join(least, "v")
         step = joined.where("root != m").select(F.col("root").alias("v"), F.col("m").alias("root")).union(least.toDF("v", "root")).distinct()
-        edges = work.table(step, f"edges-{n}")
+        edges = work.table(step, f"{name}-edges-{n}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("v", "root").cast("decimal(38,0)"))).first()
         if now == before:
             return edges
@@ -227,7 +267,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     ``1 - similarity`` of the longer one's words must be edited. Texts linked
     directly or through others form a class. Returns for every row ``doc_id``,
     ``class_id`` (the least id in its class), ``n_links`` (how many different
-    texts its own was found similar to), ``first`` (true for the one row of
+    texts its own was compared with and found similar to; texts that others
+    already join to one class are not all compared), ``first`` (true for the one row of
     each class that stands for it), ``has_words`` and the keys ``k, t``. Null texts
     and texts without words are like nothing, each a class of its own; of rows
     equal in id and text the result says ``first`` for all. Texts of fewer than

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablekit.llm.near_duplicates import edits_within, near_duplicate_classes
+from tablekit.llm.near_duplicates import edits_within, near_duplicate_classes, word_marks
 
 
 def distance(a, b):
@@ -66,5 +66,33 @@ def test_classes_match_all_pairs(spark):
             assert r.first == (r.class_id == r.doc_id)
 
 
+def replaced(rng, words, places):
+    return [f"new{rng.randint(0, 10**9)}" if i in places else w for i, w in enumerate(words)]
+
+
+def classes(spark, texts):
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    return {r.doc_id: r.class_id for r in near_duplicate_classes(docs, 0.8).collect()}
+
+
+def test_pairs_in_a_family_that_shares_a_passage(spark):
+    rng = random.Random(11)
+    passage = [f"p{i}" for i in range(150)]
+    texts = [passage + [f"t{n}-{i}" for i in range(50)] for n in range(300)]
+    texts += [replaced(rng, t, set(rng.sample(range(200), 24))) for t in texts[:150]]
+    got = classes(spark, texts)
+    assert [n for n in range(150) if got[300 + n] != n] == []
+    assert all(got[n] == n for n in range(300))
+
+
+def test_marks_never_rule_out_similar_texts():
+    rng = random.Random(13)
+    for _ in range(200):
+        a = [rng.randint(0, 2**32 - 1) for _ in range(rng.randint(1, 60))]
+        b = edited(rng, a, 0.2, a) or a
+        x, y = word_marks(np.array(a + b, np.uint32), np.array([len(a), len(b)])).view(np.uint64)
+        assert int(np.bitwise_count(x ^ y).sum()) <= 2 * distance(a, b)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
