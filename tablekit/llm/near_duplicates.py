@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tablekit.llm import fingerprints as fp
 from tablekit.llm.common import Workspace, bit_table, in_table, keyed, only, read_documents, staged, without
 
-SHINGLE_WORDS = 5
-SKETCHES = 24
+#: Short k-mers, since at the limit every fifth word may differ.
+SHINGLE_WORDS = 2
+SKETCHES = 32
 #: k-mers in each sketch.
 KEPT = 2
 #: 64-bit columns that hold the marks of a text's words.
@@ -271,8 +272,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     already join to one class are not all compared), ``first`` (true for the one row of
     each class that stands for it), ``has_words`` and the keys ``k, t``. Null texts
     and texts without words are like nothing, each a class of its own; of rows
-    equal in id and text the result says ``first`` for all. Texts of fewer than
-    five words are only matched if equal.
+    equal in id and text the result says ``first`` for all.
     """
     base = keyed(docs)
     with Workspace(docs.sparkSession, "near-duplicates") as work:

@@ -85,6 +85,16 @@ def test_pairs_in_a_family_that_shares_a_passage(spark):
     assert all(got[n] == n for n in range(300))
 
 
+def test_pairs_at_the_limit_of_similarity(spark):
+    rng = random.Random(12)
+    texts = [[f"w{rng.randint(0, 5000)}" for _ in range(200)] for _ in range(200)]
+    for n in range(200):
+        places = range(4, 200, 5) if n % 2 else rng.sample(range(200), rng.randint(30, 40))
+        texts.append(replaced(rng, texts[n], set(places)))
+    got = classes(spark, texts)
+    assert sum(got[200 + n] == n for n in range(200)) >= 198
+
+
 def test_marks_never_rule_out_similar_texts():
     rng = random.Random(13)
     for _ in range(200):
