@@ -40,6 +40,8 @@ IN_HEAD = set("head meta link base title style script noscript template".split()
 BLOCKS = set(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
+#: Elements that hold an article.
+ARTICLES = set("article main".split())
 #: Elements that may be the content slot.
 CONTAINERS = set("article body div main section table tbody td tr html center".split())
 #: Opening one of these ends an open one of its kind.
@@ -214,6 +216,20 @@ def _slot(pages: list[Node], fixed: set[tuple[int, str]]) -> list[Node]:
         slots = [next((c for c in _nodes(node) if c.label == label), node) for node in slots]
 
 
+def _articles(node: Node) -> list[Node]:
+    """The outermost articles below a node."""
+    return [y for x in _nodes(node) for y in ([x] if x.tag in ARTICLES else _articles(x))]
+
+
+def _text(nodes: list[Node], fixed: set[tuple[int, str]]) -> str:
+    blocks: list[list[str]] = [[]]
+    for node in nodes:
+        _blocks(node, fixed, blocks)
+        blocks.append([])
+    lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks if b)
+    return "\n".join(x for x in lines if x)
+
+
 def _blocks(node: Node, fixed: set[tuple[int, str]], blocks: list[list[str]]) -> None:
     for part in node.parts:
         if isinstance(part, str):
@@ -230,8 +246,16 @@ def _blocks(node: Node, fixed: set[tuple[int, str]], blocks: list[list[str]]) ->
 
 
 def main_texts(pages: list[str]) -> list[str]:
-    """The main text of pages of one host, aligned with the first of them."""
-    trees = [parse(p) for p in pages]
+    """The main text of pages of one host, aligned with the first of them.
+
+    Pages with the same article are copies. One of them is aligned for all, so
+    that an article doesn't pass for a template because it is stored often.
+    """
+    parsed = [parse(p) for p in pages]
+    articles = [_text(_articles(tree) or [tree], set()) for tree in parsed]
+    different = dict(zip(reversed(articles), reversed(parsed)))
+    names = list(dict.fromkeys(articles))
+    trees = [different[x] for x in names]
     fixed: set[tuple[int, str]] = set()  # texts of the template, by the node that holds them
     if len(trees) >= TEMPLATE_PAGES:
         for tree in trees:
@@ -248,13 +272,8 @@ def main_texts(pages: list[str]) -> list[str]:
                     matched.append((id(ours), id(theirs), text))
         least = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(trees))
         fixed = {(theirs, text) for ours, theirs, text in matched if stands[ours, text] >= least}
-    out = []
-    for node in _slot(trees, fixed):
-        blocks: list[list[str]] = [[]]
-        _blocks(node, fixed, blocks)
-        lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks if b)
-        out.append("\n".join(x for x in lines if x))
-    return out
+    texts = {name: _text([slot], fixed) for name, slot in zip(names, _slot(trees, fixed))}
+    return [texts[x] for x in articles]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -24,6 +24,11 @@ def test_page_without_semantic_elements():
     assert all(t.startswith(f"Story {i}") and "rights" not in t and "Welcome" not in t for i, t in enumerate(texts))
 
 
+def test_copies_of_an_article_keep_their_text():
+    copies = [f"<body><nav>{i}</nav><article><h1>One</h1><p>Same text</p></article>" for i in range(6)]
+    assert main_texts(copies) == ["One\nSame text"] * 6
+
+
 def test_odd_rows(spark):
     rows = [(1, "http://a.example/x", page(1, "<p>x")[:-30]), (1, "http://a.example/x", page(1, "<p>x")[:-30]), (2, None, None), (3, "no url", ""),
             (None, "http://b.example", "plain &lt;text&gt; <b"), (4, "http://a.example/y", "<p>a b<div>c</p>d</div>"), (5, "http://a.example/z", "<" * 50)]
