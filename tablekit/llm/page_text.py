@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from the same templates. They are sorted by host, and
-each run of neighbours is aligned with its first page by simple tree matching
-(Yang 1991). Text that stands at the same place of nearly all pages belongs to
-the template. The element that holds most of what varies is the content slot.
+each run of neighbours is aligned with its first page by simple tree matching (Yang 1991).
+Text that stands at the same place of nearly all different pages belongs to the
+template. What varies is content: all of it, or where articles hold most of it,
+the articles, whole.
 Elements that HTML or their names declare to be menus, notices, adverts and
 the like are no content wherever they stand: their text may vary as well.
 """
@@ -42,7 +43,7 @@ BLOCKS = set(
     "header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
 #: Elements that hold an article.
 ARTICLES = set("article main".split())
-#: Elements that may be the content slot.
+#: Elements that end the search for an open paragraph.
 CONTAINERS = set("article body div main section table tbody td tr html center".split())
 #: Opening one of these ends an open one of its kind.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -194,31 +195,22 @@ def _texts(node: Node) -> list[str]:
     return [x for x in node.parts if isinstance(x, str) and not x.isspace()]
 
 
-def _slot(pages: list[Node], fixed: set[tuple[int, str]]) -> list[Node]:
-    """The content slot of each page: from the root, go to the container that
-    holds over half of all varying text, while pages have one such element."""
+def _articles(node: Node) -> list[Node]:
+    """The outermost articles below a node."""
+    return [y for x in _nodes(node) for y in ([x] if x.tag in ARTICLES else _articles(x))]
 
-    def varying(node: Node) -> int:
-        return sum(varying(x) if isinstance(x, Node) else len(x.strip()) * ((id(node), x) not in fixed) for x in node.parts)
 
-    slots = pages
-    while True:
-        total, chars, seen = 0, Counter(), Counter()
-        for node in slots:
-            total += varying(node)
-            for child in _nodes(node):
-                seen[child.label] += 1
-                chars[child.label] += varying(child)
-        label, most = max(chars.items(), key=lambda x: (x[1], x[0]), default=("", 0))
-        if 2 * most <= total or label.split(".")[0] not in CONTAINERS or seen[label] > len(slots):
-            return slots
-        # A page without the element keeps what it has.
-        slots = [next((c for c in _nodes(node) if c.label == label), node) for node in slots]
+def _slots(pages: list[Node], fixed: set[tuple[int, str]]) -> list[list[Node]]:
+    """The elements of each page that hold its content: its articles if those
+    of all pages hold over half of the varying text, or else the whole page."""
 
+    def varying(node: Node) -> int:
+        return sum(varying(x) if isinstance(x, Node) else len(x.strip()) * ((id(node), x) not in fixed) for x in node.parts)
 
-def _articles(node: Node) -> list[Node]:
-    """The outermost articles below a node."""
-    return [y for x in _nodes(node) for y in ([x] if x.tag in ARTICLES else _articles(x))]
+    articles = [_articles(page) for page in pages]
+    if 2 * sum(varying(x) for found in articles for x in found) <= sum(varying(page) for page in pages):
+        return [[page] for page in pages]
+    return [found or [page] for page, found in zip(pages, articles)]
 
 
 def _text(nodes: list[Node], fixed: set[tuple[int, str]]) -> str:
@@ -272,7 +264,7 @@ def main_texts(pages: list[str]) -> list[str]:
                     matched.append((id(ours), id(theirs), text))
         least = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(trees))
         fixed = {(theirs, text) for ours, theirs, text in matched if stands[ours, text] >= least}
-    texts = {name: _text([slot], fixed) for name, slot in zip(names, _slot(trees, fixed))}
+    texts = {name: _text(slots, fixed) for name, slots in zip(names, _slots(trees, fixed))}
     return [texts[x] for x in articles]
 
 

@@ -29,6 +29,14 @@ def test_copies_of_an_article_keep_their_text():
     assert main_texts(copies) == ["One\nSame text"] * 6
 
 
+def test_all_parts_of_an_article_are_kept():
+    pages = [f"<body><article><h1>Title {i}</h1><p>Lead {i}</p><div class='body'>{f'long{i} ' * 40}</div></article>" for i in range(6)]
+    pages += [f"<body><div class='one'>First {i}</div><div class='two'>{f'second{i} ' * 40}</div>" for i in range(6)]
+    texts = main_texts(pages[:6]) + main_texts(pages[6:])
+    assert all(t.startswith(f"Title {i}\nLead {i}\nlong{i}") for i, t in enumerate(texts[:6]))
+    assert all(t.startswith(f"First {i}\nsecond{i}") for i, t in enumerate(texts[6:]))
+
+
 def test_odd_rows(spark):
     rows = [(1, "http://a.example/x", page(1, "<p>x")[:-30]), (1, "http://a.example/x", page(1, "<p>x")[:-30]), (2, None, None), (3, "no url", ""),
             (None, "http://b.example", "plain &lt;text&gt; <b"), (4, "http://a.example/y", "<p>a b<div>c</p>d</div>"), (5, "http://a.example/z", "<" * 50)]
