@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from the same templates. They are sorted by host, and
-each run of neighbours is aligned with its first page by simple tree matching (Yang 1991).
+Pages of one host come from the same templates. They are dealt to runs, and
+each run is aligned with its first page by simple tree matching (Yang 1991).
 Text that stands at the same place of nearly all different pages belongs to the
 template. What varies is content: all of it, or where articles hold most of it,
 the articles, whole.
@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.common import read_documents
+from tablekit.llm.common import read_documents, small, staged
 from tablekit.session import ship_package
 
-#: Pages aligned with one another, at most, and characters held for them.
-RUN_PAGES = 24
-RUN_CHARS = 8 << 20
+#: Different pages aligned with one another, on average. Only a host with at
+#: least twice as many has several runs, so none of them gets too few.
+RUN_PAGES = 32
+#: Rows returned at a time.
+BATCH_ROWS = 256
 #: Text is part of the template if at least this many aligned pages, and this share of them, have it at one place.
 TEMPLATE_PAGES = 4
 TEMPLATE_SHARE = 0.8
@@ -275,37 +277,44 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     every row. Character references are decoded, white space within a block
     becomes one space, and blocks are joined by a line feed. A null or empty
     page has an empty text. Pages without a host in their ``url`` are aligned
-    with each other. Pages of one host may lie in several tasks, so a large
-    host is no burden; a page alone at its host is taken by its own structure.
+    with each other. A large host has many runs, in several tasks, so it is
+    no burden; equal pages are in one run and count once. A page alone at its host is taken by its own structure.
     """
     ship_package(pages.sparkSession)
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, chars, at = [], 0, None
+        rows, different, at = [], {}, None  # rows: id, url, number of the page
 
-        def flushed() -> pa.RecordBatch:
-            texts = main_texts([r[2] or "" for r in run])
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in run], pa.int64()), pa.array([r[1] for r in run], pa.string()), pa.array(texts, pa.string()),
-                 pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
+        def flushed() -> Iterator[pa.RecordBatch]:
+            texts = main_texts(list(different))
+            for i in range(0, len(rows), BATCH_ROWS):
+                ids, urls, numbers = zip(*rows[i : i + BATCH_ROWS])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array([texts[n] for n in numbers], pa.string()),
+                     pa.array([len(texts[n]) for n in numbers], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
         for batch in batches:
-            for h, *row in zip(*(batch.column(c) for c in ("host", "page_id", "url", "html"))):
-                row = [x.as_py() for x in row]
-                h = h.as_py()
-                if run and (h != at or len(run) == RUN_PAGES or chars > RUN_CHARS):
-                    yield flushed()
-                    run, chars = [], 0
-                run.append(row)
-                chars, at = chars + len(row[2] or ""), h
-        if run:
-            yield flushed()
-
+            for h, run, page_id, url, page in zip(*(batch.column(c) for c in ("host", "run", "page_id", "url", "html"))):
+                key = h.as_py(), run.as_py()
+                if rows and key != at:
+                    yield from flushed()
+                    rows, different = [], {}
+                at = key
+                rows.append((page_id.as_py(), url.as_py(), different.setdefault(page.as_py() or "", len(different))))
+        if rows:
+            yield from flushed()
+
+    rows = pages.select(
+        F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"),
+        host.alias("host"), F.xxhash64(F.col("html").cast("string")).alias("mark"))
+    large = staged(
+        rows.select("host", "mark").distinct().groupBy("host").count().where(F.col("count") >= 2 * RUN_PAGES)
+        .select("host", F.floor(F.col("count") / RUN_PAGES).alias("runs")), "large-hosts")
     return (
-        pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), host.alias("host"))
-        .withColumn("mixed", F.xxhash64("page_id", "url"))
-        .repartitionByRange("host", "mixed").sortWithinPartitions("host", "mixed")
+        rows.join(small(large), "host", "left").withColumn("run", F.pmod("mark", F.coalesce("runs", F.lit(1))))
+        .select("page_id", "url", "html", "host", "run", "mark")
+        .repartition("host", "run").sortWithinPartitions("host", "run", "mark")
         .mapInArrow(emit, "page_id long, url string, text string, n_chars long")
     )
 

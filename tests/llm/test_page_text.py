@@ -37,6 +37,14 @@ def test_all_parts_of_an_article_are_kept():
     assert all(t.startswith(f"First {i}\nsecond{i}") for i, t in enumerate(texts[6:]))
 
 
+def test_every_page_of_a_host_loses_the_template(spark):
+    rows = [(h * 1000 + i, f"http://h{h}.example/{i}", f"<body><div>Welcome to the shop</div><div>Story {h} {i}</div>")
+            for h, n in enumerate((4, 25, 26, 27, 49, 75, 300)) for i in range(n)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert got == {i: f"Story {i // 1000} {i % 1000}" for i, _, _ in rows}
+
+
 def test_odd_rows(spark):
     rows = [(1, "http://a.example/x", page(1, "<p>x")[:-30]), (1, "http://a.example/x", page(1, "<p>x")[:-30]), (2, None, None), (3, "no url", ""),
             (None, "http://b.example", "plain &lt;text&gt; <b"), (4, "http://a.example/y", "<p>a b<div>c</p>d</div>"), (5, "http://a.example/z", "<" * 50)]
