@@ -1,6 +1,7 @@
 """Quality rules, mixing, sharding, license scans and preference pairs on small rows made up here."""
 
 import random
+import textwrap
 import re
 from collections import Counter, defaultdict
 
@@ -128,6 +129,17 @@ def test_license_lines(spark):
     assert got == [(0, 0, "CC-BY-NC-4.0"), (1, 1, "Apache-2.0"), (3, 0, "MIT"), (3, 0, "MIT"), (6, 0, "GPL-3.0")]
 
 
+def test_wrapped_notices_and_full_license_texts(spark):
+    texts = licenses.long_templates()
+    wrap = lambda s: "\n".join(textwrap.wrap(s, 70))
+    rows = [(1, "Intro\n" + wrap(texts["MIT"][1])), (2, "x y z\n\n" + wrap(texts["GPL-3.0"][0]) + "\n\nint main() { return 0; }"),
+            (3, "Some words before. " + texts["ISC"][0] + " And a good deal of other words after it. " * 20), (4, texts["GPL-2.0"][1]),
+            (5, texts["Apache-2.0"][1]), (6, texts["BSD-3-Clause"][0]), (7, "nothing of the kind " * 200), (8, None)]
+    got = {(r.doc_id, r.license) for r in licenses.scan_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {(1, "MIT"), (2, "GPL-3.0"), (3, "ISC"), (4, "GPL-2.0"), (5, "Apache-2.0"), (6, "BSD-3-Clause")} <= got
+    assert {d for d, _ in got} == {1, 2, 3, 4, 5, 6} and {n for d, n in got if d in (1, 2, 3)} == {"MIT", "GPL-3.0", "ISC"}
+
+
 def test_dice_is_exact(spark):
     rng = random.Random(2)
     words = ["a", "b", "c", "d"]
