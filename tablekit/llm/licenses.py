@@ -14,7 +14,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.common import read_documents
+from tablekit.llm.common import read_documents, small, staged
 
 #: License notices and short license texts as they stand in documents.
 TEMPLATES = {
@@ -134,16 +134,15 @@ def scan_passages(docs: DataFrame, templates: dict[str, list[str]] | None = None
         [(n, t) for n, texts in (templates or long_templates()).items() for t in texts], "license string, template string"
     ).select("license", _bigrams(F.col("template")).alias("expected")).withColumn("own", F.size("expected")).where("own > 0")
     share = similarity / (2 - similarity)  # of a template's pairs, at least, are in any passage that is similar enough
-    all_known = F.broadcast(known.agg(
-        F.collect_list(F.struct("license", "expected", "own")).alias("templates"),
-        F.array_distinct(F.flatten(F.collect_list("expected"))).alias("any"), F.min("own").alias("least")))
+    known = known.withColumn("template", F.xxhash64("license", "expected"))
     text = F.col("text").cast("string")
+    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("mark"), F.monotonically_increasing_id().alias("row"))
+    hits = docs.select("mark", F.explode_outer(_bigrams(F.col("text"))).alias("pair")).join(
+        F.broadcast(known.select("template", "own", F.explode("expected").alias("pair"))), "pair")
+    fitting = staged(
+        hits.groupBy("mark", "template", "own").count().where(F.col("count") >= F.col("own") * share - 1e-9).select("mark", "template"), "license-texts")
     likely = (
-        docs.select("doc_id", text.alias("text"), F.monotonically_increasing_id().alias("row")).withColumn("hits", _bigrams(F.col("text"))).crossJoin(all_known)
-        .where(F.size("hits") >= F.col("least") * share - 1e-9)
-        .withColumn("hits", F.array_intersect("hits", "any")).where(F.size("hits") >= F.col("least") * share - 1e-9)
-        .select("doc_id", "text", "row", "hits", F.explode("templates").alias("t"))
-        .where(F.size(F.array_intersect("hits", "t.expected")) >= F.col("t.own") * share - 1e-9)
+        docs.join(small(fitting), "mark").join(F.broadcast(known.select("template", F.struct("license", "expected", "own").alias("t"))), "template")
         .select("doc_id", "row", "text", "t", _pairs(_words(F.col("text"))).alias("pairs"))
     )
     start = F.struct(F.lit(0.0).alias("sum"), F.lit(1).alias("at"), F.lit(0).alias("i"), F.lit(0.0).alias("best"), F.lit(1).alias("low"), F.lit(0).alias("high"))
