@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import fingerprints as fp
@@ -30,7 +30,7 @@ PERCENT = 80
 #: The table of shingle frequencies has 2 ** FREQUENCY_BITS bytes for any input.
 #: Shingles that share an entry are ordered by their common count; that may
 #: cost more comparisons, but never a result.
-FREQUENCY_BITS = 24
+FREQUENCY_BITS = 26
 _PART_BITS = 16
 #: Longer lists of groups are dealt to several tasks, about this many groups each.
 LIST_GROUPS = 2000
@@ -111,7 +111,8 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
 
 def _prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
     """``doc_id, k, t``, the size ``n`` of the document's set, a ``print`` of it
-    (null: empty), its ``prefix`` and ``g``, which names the group of its size and prefix."""
+    (null: empty), ``g``, which names the group of its size and prefix, and the ``prefix``
+    without its first ``unique`` shingles, which no other document holds."""
     table = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,18 +120,22 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFra
             for rows, data, bounds in fp.pieces(batch, "text"):
                 sets = _Sets(data, bounds)
                 level = table.value[(sets.values >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
-                values = sets.values[np.lexsort((sets.values, level, sets.of))]
+                order = np.lexsort((sets.values, level, sets.of))
+                values, level = sets.values[order], level[order]
                 length = np.where(sets.sizes > 0, sets.sizes - (percent * sets.sizes + 99) // 100 + 1, 0)
-                values = values[fp.spread(sets.ends - sets.sizes, length)]
+                place = fp.spread(sets.ends - sets.sizes, length)
+                values, alone = values[place], level[place] == 1  # a count of one
                 ends = np.cumsum(length)
+                unique = np.diff(np.append(0, np.cumsum(alone)[ends - 1] * (ends > 0))) if len(values) else length
                 group = fp.scramble(fp.Runs(values).of(ends - length, ends) + sets.sizes.astype(np.uint64))
                 empty = sets.sizes == 0
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("k"), rows.column("t"), pa.array(sets.sizes, pa.int64()),
-                     pa.array(fp.signed(sets.prints), mask=empty), pa.array(fp.signed(group), mask=empty), _lists(values, length)],
-                    ["doc_id", "k", "t", "n", "print", "g", "prefix"])
+                     pa.array(fp.signed(sets.prints), mask=empty), pa.array(fp.signed(group), mask=empty),
+                     pa.array(unique, pa.int32()), _lists(values[~alone], length - unique)],
+                    ["doc_id", "k", "t", "n", "print", "g", "unique", "prefix"])
 
-    return docs.mapInArrow(emit, "doc_id long, k long, t int, n long, print long, g long, prefix array<long>")
+    return docs.mapInArrow(emit, "doc_id long, k long, t int, n long, print long, g long, unique int, prefix array<long>")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -179,10 +184,19 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _group_lists(work: Workspace, groups: DataFrame) -> DataFrame:
+def _enough(room: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets of these ``sizes`` in all can be similar if they share ``room`` shingles at most."""
+    return (100 + percent) * room >= percent * sizes
+
+
+def _group_lists(work: Workspace, groups: DataFrame, percent: int) -> DataFrame:
     """Groups by shared prefix shingle: ``token, size, g, n, at``, ``at`` being the
     shingle's place in the group's order. A group of several texts is also a list of its own."""
-    places = groups.select("g", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
+    places = groups.select("g", "n", "unique", F.posexplode("prefix").alias("at", "token")).select("token", "g", "n", (F.col("at") + F.col("unique")).alias("at"))
+    places = places.repartition("token")  # shuffled once for all that follows
+    room = F.col("n") - F.col("at")
+    most = places.groupBy("token").agg(F.count("*").alias("all"), F.min("n").alias("least"), F.max(room).alias("room")).where("all > 1")
+    places = places.join(most, "token").where(_enough(F.least(room, F.col("room")), F.col("n") + F.col("least"), percent)).select("token", "g", "n", "at")
     shared = places.groupBy("token").agg(F.count("*").alias("size")).where("size > 1")
     alone = groups.where("texts > 1").select(F.col("g").alias("token"), F.lit(1).cast("long").alias("size"), "g", "n", F.lit(0).alias("at"))
     return work.table(places.join(shared, "token").select("token", "size", "g", "n", "at").union(alone), "lists")
@@ -218,8 +232,8 @@ def _open_pairs(lists: DataFrame, texts: DataFrame, sets: DataFrame, percent: in
     right = placed.withColumn("part", F.pmod(F.xxhash64("g"), F.col("parts")).cast("int")).alias("r")
     sizes = F.col("l.n") + F.col("r.n")
     # The list of the first shingle that both prefixes hold allows all overlap there is, so this drops no similar pair.
-    room = 1 + F.least(F.col("l.n") - F.col("l.at") - 1, F.col("r.n") - F.col("r.at") - 1)
-    fits = (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")) & ((100 + percent) * room >= percent * sizes)
+    room = F.least(F.col("l.n") - F.col("l.at"), F.col("r.n") - F.col("r.at"))
+    fits = (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n")) & _enough(room, sizes, percent)
     one = (F.col("l.low") == F.col("l.high")) & (F.col("r.low") == F.col("r.high")) & (F.col("l.low") == F.col("r.low"))
     pairs = (
         left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.part") == F.col("r.part")) & fits & ~one)
@@ -244,9 +258,9 @@ def _similar_sets(work: Workspace, docs: DataFrame, rows: DataFrame, percent: in
     """``v, root``: the component of every set that is similar to another one."""
     texts = work.table(rows.where("print is not null").groupBy("print").agg(F.first("g").alias("g"), F.first("n").alias("n")), "texts")
     groups = work.table(
-        rows.where("print is not null").groupBy("g").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+        rows.where("print is not null").groupBy("g").agg(*(F.first(c).alias(c) for c in ("n", "unique", "prefix")))
         .join(texts.groupBy("g").agg(F.count("*").alias("texts")), "g"), "groups")
-    lists = _group_lists(work, groups)
+    lists = _group_lists(work, groups, percent)
     texts = work.table(texts.join(lists.select("g").distinct(), "g", "left_semi"), "open-texts")
     sets = work.table(_whole_sets(docs, texts), "sets")
     tested = work.table(_linked(_pivot_pairs(lists, texts), sets, percent), "pivot-links")
