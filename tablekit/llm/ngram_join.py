@@ -30,7 +30,7 @@ PERCENT = 80
 #: The table of shingle frequencies has 2 ** FREQUENCY_BITS bytes for any input.
 #: Shingles that share an entry are ordered by their common count; that may
 #: cost more comparisons, but never a result.
-FREQUENCY_BITS = 26
+FREQUENCY_BITS = 25
 _PART_BITS = 16
 #: Longer lists of groups are dealt to several tasks, about this many groups each.
 LIST_GROUPS = 2000
@@ -86,7 +86,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
             for _, data, bounds in fp.pieces(batch, "text"):
                 kept.append((_Sets(data, bounds).values >> np.uint64(64 - FREQUENCY_BITS)).astype(np.uint32))
                 size += len(kept[-1])
-                if size > 1 << 24:
+                if size > 1 << 22:
                     yield packed(kept)
                     kept, size = [], 0
         if size:
@@ -96,13 +96,13 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, places, counts in zip(*(batch.column(i) for i in range(3))):
-                total = totals.setdefault(part.as_py(), np.zeros(part_size, np.int64))
+                total = totals.setdefault(part.as_py(), np.zeros(part_size, np.uint32))
                 total[np.frombuffer(places.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint16)
         if totals:
             levels = [np.minimum(255, np.where(t > 0, 1 + 8 * np.log2(np.maximum(t, 1)), 0)).astype(np.uint8).tobytes() for t in totals.values()]
             yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
-    parts = docs.select("text").mapInArrow(count, "part int, places binary, counts binary").repartition("part").mapInArrow(add, "part int, levels binary")
+    parts = docs.select("text").mapInArrow(count, "part int, places binary, counts binary").repartition(1 << max(0, FREQUENCY_BITS - _PART_BITS - 3), "part").mapInArrow(add, "part int, levels binary")
     table = np.zeros(1 << FREQUENCY_BITS, np.uint8)
     for row in parts.toLocalIterator():  # FREQUENCY_BITS bound the size
         table[row.part * part_size : (row.part + 1) * part_size] = np.frombuffer(row.levels, np.uint8)
@@ -191,23 +191,24 @@ def _enough(room: Column, sizes: Column, percent: int) -> Column:
 
 def _group_lists(work: Workspace, groups: DataFrame, percent: int) -> DataFrame:
     """Groups by shared prefix shingle: ``token, size, g, n, at``, ``at`` being the
-    shingle's place in the group's order. A group of several texts is also a list of its own."""
-    places = groups.select("g", "n", "unique", F.posexplode("prefix").alias("at", "token")).select("token", "g", "n", (F.col("at") + F.col("unique")).alias("at"))
+    shingle's place in the group's order. A group of several texts is also a list of its own.
+    ``pair`` says that the list holds two texts only."""
+    places = groups.select("g", "n", "texts", "unique", F.posexplode("prefix").alias("at", "token")).select(
+        "token", "g", "n", "texts", (F.col("at") + F.col("unique")).alias("at"))
     places = places.repartition("token")  # shuffled once for all that follows
     room = F.col("n") - F.col("at")
     most = places.groupBy("token").agg(F.count("*").alias("all"), F.min("n").alias("least"), F.max(room).alias("room")).where("all > 1")
-    places = places.join(most, "token").where(_enough(F.least(room, F.col("room")), F.col("n") + F.col("least"), percent)).select("token", "g", "n", "at")
-    shared = places.groupBy("token").agg(F.count("*").alias("size")).where("size > 1")
-    alone = groups.where("texts > 1").select(F.col("g").alias("token"), F.lit(1).cast("long").alias("size"), "g", "n", F.lit(0).alias("at"))
-    return work.table(places.join(shared, "token").select("token", "size", "g", "n", "at").union(alone), "lists")
+    places = places.join(most, "token").where(_enough(F.least(room, F.col("room")), F.col("n") + F.col("least"), percent)).select("token", "g", "n", "texts", "at")
+    shared = places.groupBy("token").agg(F.count("*").alias("size"), (F.sum("texts") == 2).alias("pair")).where("size > 1")
+    alone = groups.where("texts > 1").select(F.col("g").alias("token"), F.lit(1).cast("long").alias("size"), (F.col("texts") == 2).alias("pair"), "g", "n", F.lit(0).alias("at"))
+    return work.table(places.join(shared, "token").select("token", "size", "pair", "g", "n", "at").union(alone), "lists")
 
 
 def _pivot_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
     """Every text of a list's groups with the first text of each of four groups: the
-    one that shares most with others, and three at random."""
-    score = lists.groupBy("g").agg(F.sum("size").alias("score"))
+    one with the fewest rarer shingles, which is likely in the middle, and three at random."""
     by_chance = [F.min_by("g", F.xxhash64("g", F.lit(i))) for i in range(3)]
-    pivots = lists.join(score, "g").groupBy("token").agg(F.array_distinct(F.array(F.max_by("g", F.struct("score", "g")), *by_chance)).alias("pivots"))
+    pivots = lists.groupBy("token").agg(F.array_distinct(F.array(F.min_by("g", F.struct("at", "g")), *by_chance)).alias("pivots"))
     pairs = lists.join(pivots, "token").select("g", F.explode("pivots").alias("pivot")).distinct()
     heads = texts.groupBy("g").agg(F.min("print").alias("head"))
     return (
@@ -264,6 +265,7 @@ def _similar_sets(work: Workspace, docs: DataFrame, rows: DataFrame, percent: in
     texts = work.table(texts.join(lists.select("g").distinct(), "g", "left_semi"), "open-texts")
     sets = work.table(_whole_sets(docs, texts), "sets")
     tested = work.table(_linked(_pivot_pairs(lists, texts), sets, percent), "pivot-links")
+    lists = work.table(lists.where("not pair"), "longer-lists")  # the two texts of a pair have met
     links, share, n = tested.where("linked").select("a", "b"), 1024, 0
     while True:
         n += 1
