@@ -110,23 +110,20 @@ FROM v GROUP BY day
 
 
 def activity_catalog_table(spark: SparkSession, root: str, table: str = "activity_log_raw") -> DataFrame:
-    """Load the raw log into a catalog table and count users per stored day.
+    """Load the raw log into a catalog text table and count users per stored day.
 
-    The table holds ``(day, user, item)`` strings split on tab with no
-    trimming: short lines get nulls, extra fields are dropped, an empty line
-    gives day ''. It is created when absent and its content replaced by this
-    load, so re-running the job does not double the rows.
+    The table keeps the lines as text; the view ``{table}_fields`` splits them on
+    tab into ``(day, user, item)`` with no trimming: short lines get nulls, extra
+    fields are dropped, an empty line gives day ''. The table is created when
+    absent and its content replaced by this load, so re-running the job does
+    not double the rows.
     """
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (day STRING, user STRING, item STRING) USING parquet"
-    )
-    parts = F.split(F.col("line"), "\t", -1)
-    _lines(spark, root).select(
-        parts[0].alias("day"),
-        F.get(parts, 1).alias("user"),
-        F.get(parts, 2).alias("item"),
-    ).write.insertInto(table, overwrite=True)
-    return spark.table(table).groupBy("day").agg(
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (line STRING) USING text OPTIONS (lineSep '\n')")
+    _lines(spark, root).select("line").write.insertInto(table, overwrite=True)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {table}_fields AS
+        SELECT f[0] AS day, get(f, 1) AS user, get(f, 2) AS item FROM (SELECT split(line, '\t', -1) AS f FROM {table})""")
+    return spark.table(f"{table}_fields").groupBy("day").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("user").alias("users")
     )
 

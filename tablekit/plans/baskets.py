@@ -11,10 +11,12 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.session import read_table
+from tablekit.operators.similarity import minhash_index, minhash_neighbors
+from tablekit.session import fresh_path, read_table
 
 MIN_SUPPORT = 0.2
 MIN_CONFIDENCE = 0.8
+SEED = 42
 
 
 def transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +56,16 @@ def basket_suggestions(spark: SparkSession, root: str) -> DataFrame:
     model = fit_itemsets(spark, root)
     scored = model.transform(transactions(spark, root))
     return scored.select("basket_id", F.array_sort(F.array_distinct("prediction")).alias("suggestions"))
+
+
+def basket_lookalikes(spark: SparkSession, root: str, k: int = 2, tables: int = 24) -> DataFrame:
+    """The ``k`` baskets that share most with the one of the smallest id, found
+    through an index of min-hashes."""
+    filled = transactions(spark, root).where("size(items) > 0 and not exists(items, x -> x is null)")
+    given = filled.orderBy("basket_id").first()
+    if given is None:
+        return spark.createDataFrame([], "basket_id long, distance double")
+    others = filled.where(F.col("basket_id") != given.basket_id).dropDuplicates(["basket_id"])
+    path = fresh_path(spark, "basket-index")
+    minhash_index(others, "basket_id", "items", tables, SEED).sortWithinPartitions("bucket").write.parquet(path)
+    return minhash_neighbors(others, spark.read.parquet(path), "basket_id", "items", given["items"], k, tables, SEED)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tablekit.session import cut_lineage, fresh_path, read_table
 
@@ -58,16 +59,43 @@ def order_documents(spark: SparkSession, root: str) -> DataFrame:
 def order_documents_json(spark: SparkSession, root: str) -> DataFrame:
     """Write each order as a JSON document and total the documents per order.
 
-    The files are queried in SQL by their path, with the schema that Spark
-    infers from them. Missing factors leave an item out of the revenue.
+    Missing factors leave an item out of the revenue.
     """
     path = fresh_path(spark, "order-documents")
     order_documents(spark, root).write.json(path)
+    return order_totals(spark, path)
+
+
+def order_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Totals of the order documents in ``path``, one row per order.
+
+    The files are queried in SQL by their path, with the schema that Spark infers
+    from them. JSON leaves out nulls, so a field that no document has is missing
+    from that schema as well; it counts as null here.
+    """
+    known = spark.sql(f"SELECT * FROM json.`{path}` LIMIT 0").schema
+
+    def has(schema: DataType, *names: str) -> bool:
+        for name in names:
+            if isinstance(schema, ArrayType):
+                schema = schema.elementType
+            if not isinstance(schema, StructType) or name not in schema.names:
+                return False
+            schema = schema[name].dataType
+        return True
+
+    def factor(name: str) -> str:
+        return f"CAST(x.{name} AS DOUBLE)" if has(known, "items", name) else "CAST(NULL AS DOUBLE)"
+
+    def total(value: str) -> str:
+        return f"aggregate(items, 0D, (s, x) -> s + coalesce({value}, 0D))" if has(known, "items") else "0D"
+
     return spark.sql(f"""
-        SELECT o_orderkey AS order_id, customer.c_name AS customer, CAST(size(items) AS BIGINT) AS lines,
-               aggregate(items, 0D, (s, x) -> s + coalesce(CAST(x.l_quantity AS DOUBLE), 0D)) AS quantity,
-               aggregate(items, 0D, (s, x) -> s + coalesce(
-                   CAST(x.l_extendedprice AS DOUBLE) * (1 - CAST(x.l_discount AS DOUBLE)), 0D)) AS revenue
+        SELECT {"CAST(o_orderkey AS BIGINT)" if has(known, "o_orderkey") else "CAST(NULL AS BIGINT)"} AS order_id,
+               {"customer.c_name" if has(known, "customer", "c_name") else "CAST(NULL AS STRING)"} AS customer,
+               {"CAST(size(items) AS BIGINT)" if has(known, "items") else "0L"} AS lines,
+               {total(factor("l_quantity"))} AS quantity,
+               {total(f"{factor('l_extendedprice')} * (1 - {factor('l_discount')})")} AS revenue
         FROM json.`{path}`""")
 
 

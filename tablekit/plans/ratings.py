@@ -11,8 +11,10 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablekit.operators.learners import RatingBaseline
 from tablekit.operators.relational import top_k_per_group
-from tablekit.session import read_table
+from tablekit.operators.sparse import multiply, transpose
+from tablekit.session import cut_lineage, read_table
 from tablekit.sources.logs import _DECIMAL, _INT, scan_ratings, valid_ratings
 
 SPLIT_SEED = 42
@@ -294,3 +296,67 @@ def recommendation_ranking_metrics(spark: SparkSession, root: str, k: int = 10)
         F.collect_set("movie_id").alias("relevant")
     )
     return ranking_metrics(recs, relevant, "user_id", ks=(1, 3, 5))
+
+
+# ------------------------------------------------------------------ similar movies
+
+
+def similar_movies(spark: SparkSession, root: str, k: int = 10, least_common: int = 3) -> DataFrame:
+    """For each movie, the ``k`` most similar by cosine over all users' ratings.
+
+    Movies are the columns of a sparse matrix over users, and all their inner
+    products come from one block product. Pairs that fewer than
+    ``least_common`` users rated are left out.
+    """
+    best = ratings(spark, root).groupBy("user_id", "movie_id").agg(F.max("rating").alias("value"))
+    entries = best.select(F.col("user_id").cast("long").alias("i"), F.col("movie_id").cast("long").alias("j"), "value")
+    products = cut_lineage(multiply(transpose(entries), entries, upper=True).where("i <= j"))
+    norms = products.where("i = j").select(F.col("i").alias("movie"), F.col("value").alias("norm"))
+    pairs = (
+        products.where((F.col("i") < F.col("j")) & (F.col("terms") >= least_common))
+        .join(norms.toDF("i", "ni"), "i").join(norms.toDF("j", "nj"), "j")
+        .withColumn("similarity", F.round(F.col("value") / F.sqrt(F.col("ni") * F.col("nj")), 9))
+    )
+    both = pairs.select("i", "j", "similarity", "terms").union(pairs.select("j", "i", "similarity", "terms")).toDF("movie_id", "similar_id", "similarity", "common")
+    top = top_k_per_group(both, ["movie_id"], [F.col("similarity").desc(), F.col("similar_id")], k)
+    return top.select(F.col("movie_id").cast("int"), F.col("rank").cast("int"), F.col("similar_id").cast("int"), "similarity", "common")
+
+
+SIMILAR_MOVIES_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}),
+b AS (SELECT user_id, movie_id, max(CAST(rating AS DOUBLE)) AS r FROM v GROUP BY 1, 2),
+n AS (SELECT movie_id, sum(r * r) AS n FROM b GROUP BY 1),
+p AS (SELECT x.movie_id AS a, y.movie_id AS b, sum(x.r * y.r) AS dot, count(*) AS common
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY 1, 2 HAVING count(*) >= 3),
+s AS (SELECT a, p.b, round(dot / sqrt(na.n * nb.n), 9) AS similarity, common
+      FROM p JOIN n na ON na.movie_id = a JOIN n nb ON nb.movie_id = p.b),
+r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rank FROM s)
+SELECT a AS movie_id, CAST(rank AS INTEGER) AS rank, b AS similar_id, similarity, common FROM r WHERE rank <= 10
+"""
+
+
+# ------------------------------------------------------------------ baseline
+
+
+def rating_baseline_model(spark: SparkSession, root: str, test_from: str = "2025-03-22 00:00:00") -> DataFrame:
+    """How well the mean rating plus each movie's and user's offset foretells the
+    ratings from ``test_from`` (UTC) on, beside predicting the mean throughout."""
+    later = F.coalesce(F.unix_micros("rated_at") >= F.unix_micros(F.to_timestamp(F.lit(f"{test_from}+00:00"))), F.lit(False))
+    rows = ratings(spark, root).withColumn("later", later)
+    train, test = rows.where("not later"), rows.where("later")
+    model = RatingBaseline(userCol="user_id", itemCol="movie_id", ratingCol="rating").fit(train)
+    scored = model.transform(test).agg(
+        F.count("*").alias("test_ratings"), _rmse(F.col("prediction"), F.col("rating")).alias("rmse"), _rmse(F.lit(model.mean), F.col("rating")).alias("mean_rmse"))
+    return scored.select(F.lit(model.size).cast("long").alias("train_ratings"), "test_ratings", F.lit(model.mean).cast("double").alias("mean"), "rmse", "mean_rmse")
+
+
+RATING_BASELINE_MODEL_SQL = f"""
+WITH v AS (SELECT user_id, movie_id, CAST(rating AS DOUBLE) AS r, coalesce(epoch_us(rated_at) >= epoch_us(TIMESTAMP '2025-03-22'), false) AS later FROM ({VALID_RATINGS_SQL})),
+t AS (SELECT * FROM v WHERE NOT later), m AS (SELECT avg(r) AS mean, count(*) AS n FROM t),
+i AS (SELECT movie_id, avg(r - mean) AS o FROM t, m GROUP BY 1),
+u AS (SELECT user_id, avg(r - mean - i.o) AS o FROM t JOIN i USING (movie_id), m GROUP BY 1),
+s AS (SELECT r, mean, mean + coalesce(i.o, 0) + coalesce(u.o, 0) AS p FROM v LEFT JOIN i USING (movie_id) LEFT JOIN u USING (user_id), m WHERE later)
+SELECT any_value(m.n) AS train_ratings, count(s.r) AS test_ratings, any_value(m.mean) AS mean,
+       sqrt(avg((s.p - s.r) ** 2)) AS rmse, sqrt(avg((s.mean - s.r) ** 2)) AS mean_rmse
+FROM m LEFT JOIN s ON true
+"""

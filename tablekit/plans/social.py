@@ -312,3 +312,27 @@ def profiles_jdbc_roundtrip(spark: SparkSession, root: str, url: str | None = No
         "column": "id", "lowerBound": ids.least, "upperBound": ids.most + 1, "numPartitions": spark.sparkContext.defaultParallelism}
     back = spark.read.jdbc(url, table, properties=props, **ranges)
     return back.select(*[F.col(c).cast(profiles.schema[c].dataType).alias(c) for c in PROFILE_COLUMNS])
+
+
+# ------------------------------------------------------------------ communities
+
+
+def follower_label_propagation(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
+    """Communities of the members' area: the label of each account after ``rounds``
+    rounds in which all take the one most common among their neighbours."""
+    follows = read_table(spark, root, "circle_follows").select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
+    return G.label_propagation(follows.where("src is not null and dst is not null"), rounds)
+
+
+FOLLOWER_LABEL_PROPAGATION_SQL = """
+WITH e AS MATERIALIZED (
+  SELECT DISTINCT follower_id AS a, followee_id AS b FROM circle_follows WHERE follower_id <> followee_id
+  UNION SELECT followee_id, follower_id FROM circle_follows WHERE follower_id <> followee_id),
+l0 AS (SELECT id, id AS c FROM (SELECT follower_id AS id FROM circle_follows UNION SELECT followee_id FROM circle_follows) WHERE id IS NOT NULL),
+""" + ",\n".join(
+    f"""l{i} AS MATERIALIZED (
+  SELECT l.id, coalesce(v.c, l.c) AS c FROM l{i - 1} l LEFT JOIN (
+    SELECT a, c FROM (SELECT a, c, row_number() OVER (PARTITION BY a ORDER BY count(*) DESC, c) AS r
+                      FROM e JOIN l{i - 1} ON l{i - 1}.id = e.b GROUP BY a, c) WHERE r = 1) v ON v.a = l.id)"""
+    for i in range(1, 11)
+) + "\nSELECT id, c AS community FROM l10"

@@ -68,15 +68,17 @@ def _species_pipeline(classifier, index_features: bool = False) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def _decode(model: PipelineModel, scored: DataFrame) -> DataFrame:
-    labels = model.stages[0].labels
-    return IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(scored)
+def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Predictions as species names. The species index only serves to fit, so a
+    row whose own species wasn't in the training part is predicted as well."""
+    scored = PipelineModel(model.stages[1:]).transform(rows)
+    return IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels).transform(scored)
 
 
 def _species_predictions(classifier, train_share: float, index_features: bool = False, spark=None, root=None) -> DataFrame:
     train, test = _split(labelled(spark, root), train_share)
     model = _species_pipeline(classifier, index_features).fit(train)
-    return _decode(model, model.transform(test)).select("specimen_id", "species", "predicted")
+    return _score(model, test).select("specimen_id", "species", "predicted")
 
 
 def accuracy(predictions: DataFrame, truth: str = "species", predicted: str = "predicted") -> float:
@@ -103,7 +105,7 @@ def tree_classifier_report(spark: SparkSession, root: str) -> TreeReport:
     and the printed tree."""
     train, test = _split(labelled(spark, root), 0.7)
     model = _species_pipeline(_tree(), index_features=True).fit(train)
-    preds = _decode(model, model.transform(test)).select("specimen_id", "species", "predicted")
+    preds = _score(model, test).select("specimen_id", "species", "predicted")
     return TreeReport(preds, accuracy(preds), model.stages[-1].toDebugString)
 
 
@@ -123,8 +125,8 @@ def specimen_model_reload(spark: SparkSession, root: str) -> DataFrame:
     pipeline.write().overwrite().save(unfitted_path)
     reloaded = PipelineModel.load(fitted_path)
     Pipeline.load(unfitted_path)
-    original = _decode(model, model.transform(test)).select("specimen_id", F.col("predicted").alias("prediction"))
-    again = _decode(reloaded, reloaded.transform(test)).select("specimen_id", F.col("predicted").alias("reloaded_prediction"))
+    original = _score(model, test).select("specimen_id", F.col("predicted").alias("prediction"))
+    again = _score(reloaded, test).select("specimen_id", F.col("predicted").alias("reloaded_prediction"))
     return original.join(again, "specimen_id")
 
 
@@ -157,7 +159,7 @@ def cross_validation_holdout_accuracy(spark: SparkSession, root: str) -> float:
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=3, seed=SEED, parallelism=6)
     best = cv.fit(train).bestModel
-    return accuracy(_decode(best, best.transform(test)))
+    return accuracy(_score(best, test))
 
 
 def specimen_logistic_multinomial(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +168,7 @@ def specimen_logistic_multinomial(spark: SparkSession, root: str) -> DataFrame:
     lr = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="multinomial")
     data = labelled(spark, root)
     model = _species_pipeline(lr).fit(data)
-    scored = _decode(model, model.transform(data))
+    scored = _score(model, data)
     return scored.select("specimen_id", "predicted", vector_to_array("probability").alias("probability"))
 
 
@@ -203,7 +205,7 @@ def specimen_mlp(spark: SparkSession, root: str) -> DataFrame:
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
     stages = _species_pipeline(mlp).getStages()
     model = Pipeline(stages=[*stages[:-1], scaler, stages[-1]]).fit(train)
-    return _decode(model, model.transform(test)).select("specimen_id", "species", "predicted")
+    return _score(model, test).select("specimen_id", "species", "predicted")
 
 
 def specimen_one_vs_rest(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tablekit.operators import evaluation as E
 from tablekit.operators import sampling as SA
 from tablekit.operators import stats as ST
+from tablekit.operators.learners import UnitConverter
 from tablekit.session import fresh_path, read_table
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -472,3 +473,34 @@ WITH c AS ({_LABELLED_SQL}), i AS ({SPECIES_INDEX_SQL})
 SELECT i."index" AS label, [sepal_length, sepal_width, petal_length, petal_width] AS features
 FROM c JOIN i ON i.label = c.species
 """
+
+
+# ------------------------------------------------------------------ tidy table
+
+
+def tidy_specimens(specimens: DataFrame) -> DataFrame:
+    """One row per specimen, measured in centimetres, with one spelling per species.
+    ``reason`` says why a specimen can't be used; it is null for the others."""
+    known = {c: F.when(~F.isnan(c), F.col(c)) for c in MEASURES}
+    one = specimens.dropDuplicates(["specimen_id"]).withColumns({**known, "species": species_label()})
+    in_cm = UnitConverter(inputCols=MEASURES, limit=20.0, factor=10.0).transform(one)
+    reason = F.when(F.coalesce("species", F.lit("")) == "", "no species").when(F.coalesce(*MEASURES).isNull(), "no measurement")
+    return in_cm.select("specimen_id", *MEASURES, "species", "converted", reason.alias("reason"))
+
+
+def specimen_clean_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tidy table of specimens, unusable ones apart with the reason, and read it back."""
+    path = fresh_path(spark, "specimens-tidy")
+    tidy = tidy_specimens(raw_specimens(spark, root)).withColumn("usable", F.col("reason").isNull())
+    tidy.write.partitionBy("usable").parquet(path)
+    return spark.read.schema(tidy.schema).parquet(path).where("usable").drop("usable", "reason")
+
+
+SPECIMEN_CLEAN_TABLE_SQL = """
+WITH s AS (SELECT DISTINCT ON (specimen_id) specimen_id, CASE WHEN NOT isnan(sepal_length) THEN sepal_length END AS a, CASE WHEN NOT isnan(sepal_width) THEN sepal_width END AS b,
+                  CASE WHEN NOT isnan(petal_length) THEN petal_length END AS c, CASE WHEN NOT isnan(petal_width) THEN petal_width END AS d,
+                  lower(trim(species, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS species FROM specimens),
+f AS (SELECT *, list_max([a, b, c, d]) > 20 AS converted FROM s WHERE species <> '' AND coalesce(a, b, c, d) IS NOT NULL)
+SELECT specimen_id, CASE WHEN converted THEN a / 10 ELSE a END AS sepal_length, CASE WHEN converted THEN b / 10 ELSE b END AS sepal_width,
+       CASE WHEN converted THEN c / 10 ELSE c END AS petal_length, CASE WHEN converted THEN d / 10 ELSE d END AS petal_width, species, converted FROM f
+"""

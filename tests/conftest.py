@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "profiles", "follows", "page_views", "access_lines", "activity_lines", "rating_lines",
     "feed_lines", "trial_samples", "specimens", "baskets", "documents", "embeddings", "labels",
+    "circle_follows", "relay_lines", "events",
     "orders", "lineitem", "customer", "nation", "region",
 ]
 
