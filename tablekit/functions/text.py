@@ -43,14 +43,15 @@ def lower_whitespace_tokens(c: Column | str) -> Column:
     """Lower-case and split at every single white-space character.
 
     Empty pieces between adjacent separators are kept; trailing empty pieces
-    are dropped, which is how a Java ``String.split`` behaves. Null stays null.
+    are dropped, which is how a Java ``String.split`` behaves. An empty text has
+    nothing to split at and is one empty token. Null stays null.
     """
     parts = F.split(F.lower(_col(c)), "[ \t\n\r\f\u000b]", -1)
     # Drop trailing empty strings: keep the prefix up to the last non-empty piece.
     last = F.array_max(
         F.transform(parts, lambda w, i: F.when(w != "", i + 1).otherwise(F.lit(0)))
     )
-    return F.when(_col(c).isNull(), F.lit(None)).otherwise(
+    return F.when(_col(c).isNull(), F.lit(None)).when(_col(c) == "", F.array(F.lit(""))).otherwise(
         F.when(F.coalesce(last, F.lit(0)) == 0, F.array().cast("array<string>")).otherwise(
             F.slice(parts, 1, F.coalesce(last, F.lit(0)))
         )

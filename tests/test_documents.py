@@ -44,9 +44,9 @@ def test_tokenize(spark, odd):
 def test_tokenize_small(spark):
     from tablekit.functions.text import lower_whitespace_tokens
     # Made-up texts with leading, doubled and trailing separators.
-    df = spark.createDataFrame([(" A  b\tC \n",), ("",), (None,)], "text string")
+    df = spark.createDataFrame([(" A  b\tC \n",), ("",), (None,), (" \n ",)], "text string")
     got = [r.t for r in df.select(lower_whitespace_tokens("text").alias("t")).collect()]
-    assert got == [["", "a", "", "b", "c"], [], None]
+    assert got == [["", "a", "", "b", "c"], [""], None, []]
 
 
 def test_stop_words(spark, odd):

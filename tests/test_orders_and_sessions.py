@@ -62,3 +62,18 @@ def test_species_effects_match_least_squares(spark, odd):
     assert got.keys() == set(terms)
     for term, b, s in zip(terms, beta, spread):
         assert got[term] == pytest.approx((b, s), rel=1e-6)
+
+
+@pytest.mark.parametrize("empty", [["lineitem"], ["customer"], ["lineitem", "customer"], ["orders"]], ids="-".join)
+def test_order_documents_without_parts(spark, odd, tmp_path, empty):
+    """Fields that no document has are missing from an inferred schema."""
+    for name in ("orders", "customer", "lineitem"):
+        table = spark.read.parquet(f"{odd}/{name}.parquet")
+        (table.limit(0) if name in empty else table.limit(200)).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    tables = {n: spark.read.parquet(str(tmp_path / f"{n}.parquet")).toPandas() for n in ("orders", "customer", "lineitem")}
+    got = {r.order_id: r for r in orders.order_documents_json(spark, str(tmp_path)).collect()}
+    assert set(got) == set(tables["orders"]["o_orderkey"])
+    if "lineitem" in empty:
+        assert all((r.lines, r.quantity, r.revenue) == (0, 0, 0) for r in got.values())
+    if "customer" in empty:
+        assert all(r.customer is None for r in got.values())

@@ -124,3 +124,13 @@ def test_palustris(spark, sf001):
     assert binary_areas(svm).first().roc_auc >= 0.9
     gbt = M.palustris_gbt(spark, sf001).toPandas()
     assert (gbt.label == gbt.prediction).mean() >= 0.85
+
+
+def test_species_absent_from_training_is_still_predicted(spark):
+    from tablekit.plans.specimen_models import _score, _species_pipeline, _tree
+
+    schema = "specimen_id long, sepal_length double, sepal_width double, petal_length double, petal_width double, species string"
+    train = spark.createDataFrame([(i, 5.0 + i % 2 * 2, 3.0, 1.0 + i % 2 * 4, 0.2, "ab"[i % 2]) for i in range(20)], schema)
+    test = spark.createDataFrame([(100, 5.0, 3.0, 1.0, 0.2, "a"), (101, 7.0, 3.0, 5.0, 0.2, "new")], schema)
+    model = _species_pipeline(_tree(), index_features=True).fit(train)
+    assert {(r.specimen_id, r.species, r.predicted) for r in _score(model, test).collect()} == {(100, "a", "a"), (101, "new", "b")}
