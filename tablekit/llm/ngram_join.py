@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.llm import fingerprints as fp
@@ -111,8 +111,7 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
 
 def _prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
     """``doc_id, k, t``, the size ``n`` of the document's set, a ``print`` of it
-    (null: empty), ``g``, which names the group of its size and prefix, and the ``prefix``
-    without its first ``unique`` shingles, which no other document holds."""
+    (null: empty), its ``prefix``, and ``g``, which names the group of its size and prefix."""
     table = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,22 +119,19 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFra
             for rows, data, bounds in fp.pieces(batch, "text"):
                 sets = _Sets(data, bounds)
                 level = table.value[(sets.values >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
-                order = np.lexsort((sets.values, level, sets.of))
-                values, level = sets.values[order], level[order]
+                values = sets.values[np.lexsort((sets.values, level, sets.of))]
                 length = np.where(sets.sizes > 0, sets.sizes - (percent * sets.sizes + 99) // 100 + 1, 0)
-                place = fp.spread(sets.ends - sets.sizes, length)
-                values, alone = values[place], level[place] == 1  # a count of one
+                values = values[fp.spread(sets.ends - sets.sizes, length)]
                 ends = np.cumsum(length)
-                unique = np.diff(np.append(0, np.cumsum(alone)[ends - 1] * (ends > 0))) if len(values) else length
                 group = fp.scramble(fp.Runs(values).of(ends - length, ends) + sets.sizes.astype(np.uint64))
                 empty = sets.sizes == 0
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("k"), rows.column("t"), pa.array(sets.sizes, pa.int64()),
                      pa.array(fp.signed(sets.prints), mask=empty), pa.array(fp.signed(group), mask=empty),
-                     pa.array(unique, pa.int32()), _lists(values[~alone], length - unique)],
-                    ["doc_id", "k", "t", "n", "print", "g", "unique", "prefix"])
+                     _lists(values, length)],
+                    ["doc_id", "k", "t", "n", "print", "g", "prefix"])
 
-    return docs.mapInArrow(emit, "doc_id long, k long, t int, n long, print long, g long, unique int, prefix array<long>")
+    return docs.mapInArrow(emit, "doc_id long, k long, t int, n long, print long, g long, prefix array<long>")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -193,15 +189,14 @@ def _group_lists(work: Workspace, groups: DataFrame, percent: int) -> DataFrame:
     """Groups by shared prefix shingle: ``token, size, g, n, at``, ``at`` being the
     shingle's place in the group's order. A group of several texts is also a list of its own.
     ``pair`` says that the list holds two texts only."""
-    places = groups.select("g", "n", "texts", "unique", F.posexplode("prefix").alias("at", "token")).select(
-        "token", "g", "n", "texts", (F.col("at") + F.col("unique")).alias("at"))
-    places = places.repartition("token")  # shuffled once for all that follows
+    list_of = Window.partitionBy("token")  # for both steps below, places are shuffled and sorted once
     room = F.col("n") - F.col("at")
-    most = places.groupBy("token").agg(F.count("*").alias("all"), F.min("n").alias("least"), F.max(room).alias("room")).where("all > 1")
-    places = places.join(most, "token").where(_enough(F.least(room, F.col("room")), F.col("n") + F.col("least"), percent)).select("token", "g", "n", "texts", "at")
-    shared = places.groupBy("token").agg(F.count("*").alias("size"), (F.sum("texts") == 2).alias("pair")).where("size > 1")
+    places = groups.select("g", "n", "texts", F.posexplode("prefix").alias("at", "token")).withColumns(
+        {"all": F.count("*").over(list_of), "least": F.min("n").over(list_of), "most": F.max(room).over(list_of)})
+    fitting = places.where((F.col("all") > 1) & _enough(F.least(room, F.col("most")), F.col("n") + F.col("least"), percent))
+    shared = fitting.withColumns({"size": F.count("*").over(list_of), "pair": F.sum("texts").over(list_of) == 2}).where("size > 1")
     alone = groups.where("texts > 1").select(F.col("g").alias("token"), F.lit(1).cast("long").alias("size"), (F.col("texts") == 2).alias("pair"), "g", "n", F.lit(0).alias("at"))
-    return work.table(places.join(shared, "token").select("token", "size", "pair", "g", "n", "at").union(alone), "lists")
+    return work.table(shared.select("token", "size", "pair", "g", "n", "at").union(alone), "lists")
 
 
 def _pivot_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
@@ -259,7 +254,7 @@ def _similar_sets(work: Workspace, docs: DataFrame, rows: DataFrame, percent: in
     """``v, root``: the component of every set that is similar to another one."""
     texts = work.table(rows.where("print is not null").groupBy("print").agg(F.first("g").alias("g"), F.first("n").alias("n")), "texts")
     groups = work.table(
-        rows.where("print is not null").groupBy("g").agg(*(F.first(c).alias(c) for c in ("n", "unique", "prefix")))
+        rows.where("print is not null").groupBy("g").agg(*(F.first(c).alias(c) for c in ("n", "prefix")))
         .join(texts.groupBy("g").agg(F.count("*").alias("texts")), "g"), "groups")
     lists = _group_lists(work, groups, percent)
     texts = work.table(texts.join(lists.select("g").distinct(), "g", "left_semi"), "open-texts")
