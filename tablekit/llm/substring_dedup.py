@@ -1,10 +1,9 @@
-"""Seed and extend: remove passages that occur anywhere else in the corpus.
+"""Remove passages that occur anywhere else in the corpus.
 
-Seeds are winnowed anchors, short word runs. Documents meet on equal seeds.
-A match is extended to both sides: over the whole context of a seed where
-contexts are equal, and window by window where they are not. What remains
-after merging overlapping windows are the maximal repeats of at least
-``length`` words.
+Short word runs, chosen by winnowing, serve as anchors: equal windows of
+``length`` words have equal anchors at the same place. Only windows around an
+anchor that occurs again are hashed whole, and windows with equal hashes are
+repeats. Every word that such a window covers is removed.
 """
 
 from __future__ import annotations

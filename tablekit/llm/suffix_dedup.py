@@ -1,13 +1,10 @@
-"""Bucket-pointer refinement: remove byte strings that occurred earlier.
-
-Text positions are sorted into buckets by what follows them, in ever longer
-steps, until a bucket holds equal strings of the full length. The first
-buckets are q-grams at content-chosen positions. A position alone in its
-bucket is finished. The others are refined by the identifiers of longer
-strings around the same q-gram, and each level starts from the buckets that
-the level before left with several members. Bucket identifiers are
-fingerprints of the bucket's string rather than ranks, so that all tasks
-agree on them without a global sort.
+"""Remove byte strings that occurred earlier in the corpus.
+
+Places chosen by content are sorted into buckets by a short string there. Those
+alone in their bucket are finished. For the others a longer string around
+the same place is hashed, and last the strings of the full length. Buckets are
+named by fingerprints rather than ranks, so that all tasks agree on them
+without a global sort.
 """
 
 from __future__ import annotations
