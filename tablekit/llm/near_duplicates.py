@@ -7,18 +7,21 @@ similarity, so candidates share at least one of several sketches. Candidates
 are then aligned word by word inside a band as wide as the allowed edits.
 
 Within a bucket of equal sketches, texts are first compared with the bucket's
-most central text, which joins most copies to one class. All pairs of a bucket
-that are still in different classes follow. Marks of their words tell for most
-of them that they differ too much; the others are aligned.
+most central text, then with the shortest of about their own length, which has
+the least beside what all share. That joins most copies to one class. Pairs of a
+bucket and of fitting lengths that are still in different classes follow. Marks
+of their words tell for most pairs that they differ too much; only the others
+are aligned, and only their words are moved.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm import fingerprints as fp
@@ -30,9 +33,10 @@ SKETCHES = 32
 #: k-mers in each sketch.
 KEPT = 2
 #: 64-bit columns that hold the marks of a text's words.
-MARKS = 16
+MARKS = 32
 #: Larger buckets are compared in cells of about this many texts a side, by different tasks.
 CELL_TEXTS = 1000
+_MARKS = [f"m{i}" for i in range(MARKS)]
 
 
 def _labelled(prints: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -118,7 +122,8 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """``doc_id, k, t``, the fingerprint ``print`` of the whole word sequence (null: no words) and its ``sketches``."""
+    """``doc_id, k, t``, the fingerprint ``print`` of the whole word sequence (null: no words),
+    its number of words ``n``, its ``sketches``, and the marks ``m0, m1, ...`` of its words."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,13 +133,21 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 texts, keys = sketch(words, SHINGLE_WORDS, SKETCHES, KEPT)
                 sizes = np.zeros(len(rows), np.int64)
                 sizes[texts] = SKETCHES
+                marks = word_marks(_codes(words.prints), np.diff(words.firsts))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("k"), rows.column("t"),
                      pa.array(fp.signed(whole), mask=np.diff(words.firsts) == 0),
-                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), fp.signed(keys.ravel()))],
-                    ["doc_id", "k", "t", "print", "sketches"])
+                     pa.array(np.diff(words.firsts), pa.int64()),
+                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), fp.signed(keys.ravel())),
+                     *(pa.array(marks[:, i]) for i in range(MARKS))],
+                    ["doc_id", "k", "t", "print", "n", "sketches", *_MARKS])
 
-    return docs.mapInArrow(emit, "doc_id long, k long, t int, print long, sketches array<long>")
+    return docs.mapInArrow(emit, "doc_id long, k long, t int, print long, n long, sketches array<long>, " + ", ".join(f"{m} long" for m in _MARKS))
+
+
+def _codes(prints: np.ndarray) -> np.ndarray:
+    """32 bits that stand for each word."""
+    return (prints >> np.uint64(32)).astype(np.uint32)
 
 
 def word_marks(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -147,8 +160,7 @@ def word_marks(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _word_lists(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``print, n, words`` (32 bits for each of ``n`` words) and marks ``m0, m1, ...``
-    of the texts that ``wanted`` (``print``) names, and of few others."""
+    """``print, words`` (32 bits for each word) of the texts that ``wanted`` (``print``) names, and of few others."""
     table = docs.sparkSession.sparkContext.broadcast(bit_table(wanted, "print"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,15 +171,23 @@ def _word_lists(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 whole = fp.Runs(words.prints).of(first[:-1], first[1:])
                 take = np.flatnonzero(in_table(table.value, whole) & (np.diff(first) > 0))
                 sizes = np.diff(first)[take]
-                codes = (words.prints[fp.spread(first[:-1][take], sizes)] >> np.uint64(32)).astype(np.uint32)
+                codes = _codes(words.prints[fp.spread(first[:-1][take], sizes)])
                 lists = pa.BinaryArray.from_buffers(pa.binary(), len(take), [
                     None, pa.py_buffer((np.concatenate([[0], np.cumsum(sizes)]) * 4).astype(np.int32)), pa.py_buffer(codes)])
-                marks = word_marks(codes, sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(fp.signed(whole[take])), pa.array(sizes, pa.int64()), lists, *(pa.array(marks[:, i]) for i in range(MARKS))],
-                    ["print", "n", "words", *(f"m{i}" for i in range(MARKS))])
+                yield pa.RecordBatch.from_arrays([pa.array(fp.signed(whole[take])), lists], ["print", "words"])
 
-    return docs.mapInArrow(emit, "print long, n long, words binary, " + ", ".join(f"m{i} long" for i in range(MARKS)))
+    return docs.mapInArrow(emit, "print long, words binary").dropDuplicates(["print"])
+
+
+def _may_be_similar(a: str, b: str, similarity: float) -> Column:
+    """Whether lengths and marks of the rows ``a`` and ``b`` allow so few edits.
+
+    An edit changes at most two marks, and those that only make one text longer
+    change one."""
+    differ = sum((F.bit_count(F.col(f"{a}.{m}").bitwiseXOR(F.col(f"{b}.{m}"))) for m in _MARKS), F.lit(0))
+    longer, shorter = F.greatest(f"{a}.n", f"{b}.n"), F.least(f"{a}.n", f"{b}.n")
+    most = F.floor((1 - similarity) * longer + 1e-9)
+    return (longer - shorter <= most) & (differ <= 2 * most - (longer - shorter))
 
 
 def _aligned(pairs: DataFrame, similarity: float) -> DataFrame:
@@ -184,31 +204,38 @@ def _aligned(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.select("a", "b", "wa", "wb").mapInArrow(emit, "a long, b long, similar boolean")
 
 
-def _open_pairs(members: DataFrame, lists: DataFrame, similarity: float) -> DataFrame:
+def _open_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of one bucket in different classes that may be similar by
     the marks of their words. ``members`` has ``print, bucket, size, root``."""
-    marks = [f"m{i}" for i in range(MARKS)]
     cells = F.ceil(F.col("size") / CELL_TEXTS).cast("int")
     # Each text has a number below the bucket's number of cells a side, and goes to every cell of its row and column.
     placed = (
-        members.join(lists.select("print", "n", *marks), "print").withColumn("cells", cells)
+        members.join(texts.select("print", "n", *_MARKS), "print").withColumn("cells", cells)
         .withColumn("own", F.pmod(F.xxhash64("print"), F.col("cells")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
-        .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "print", "root", "n", *marks)
+        .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "print", "root", "n", *_MARKS)
     )
     left, right = placed.alias("l"), placed.alias("r")
-    differ = sum((F.bit_count(F.col(f"l.{m}").bitwiseXOR(F.col(f"r.{m}"))) for m in marks), F.lit(0))
-    longer, shorter = F.greatest("l.n", "r.n"), F.least("l.n", "r.n")
-    most = F.floor((1 - similarity) * longer + 1e-9)
     once = ((F.col("l.own") == F.col("l.x")) & (F.col("r.own") == F.col("r.y"))
             & ((F.col("l.x") < F.col("l.y")) | (F.col("l.print") < F.col("r.print"))))
     same = (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.x") == F.col("r.x")) & (F.col("l.y") == F.col("r.y"))
     return (
-        left.join(right, same & once & (F.col("l.root") != F.col("r.root")) & (longer - shorter <= most) & (differ <= 2 * most))
+        left.join(right, same & once & (F.col("l.root") != F.col("r.root")) & _may_be_similar("l", "r", similarity))
         .select(F.least("l.print", "r.print").alias("a"), F.greatest("l.print", "r.print").alias("b")).distinct()
     )
 
 
+def _by_length(members: DataFrame, similarity: float) -> DataFrame:
+    """Part buckets by length, so that two texts of fitting lengths still share
+    one, and leave out those whose members are in one class. ``members`` has
+    ``print, n, bucket, root``; adds ``size`` and ``shortest``, a text of each bucket."""
+    band = F.floor(F.log("n") / (math.log(1 / similarity) + 1e-6))
+    parted = members.withColumn("band", F.explode(F.array(band, band + 1))).select("print", "root", "n", F.xxhash64("bucket", "band").alias("bucket"))
+    several = parted.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min(F.struct("n", "print")).alias("least"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return parted.join(several.where("low != high").select("bucket", "size", F.col("least.print").alias("shortest")), "bucket")
+
+
 def similar_texts(work: Workspace, docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` between different texts, named by fingerprint, that are
     similar enough. Any two similar texts with a common sketch are linked,
@@ -217,28 +244,39 @@ def similar_texts(work: Workspace, docs: DataFrame, texts: DataFrame, similarity
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = work.table(buckets.join(shared, "bucket"), "members")
     # A text is central if its buckets are full: its sketches are those that most others kept.
-    centrality = work.table(members.groupBy("print").agg(F.sum("size").alias("score")), "centrality")
-    lists = work.table(_word_lists(docs, centrality).dropDuplicates(["print"]), "word-lists")
+    centrality = members.groupBy("print").agg(F.sum("size").alias("score"))
+    centres = work.table(
+        members.join(centrality, "print").groupBy("bucket").agg(F.max(F.struct("score", "print")).alias("c")).select("bucket", F.col("c.print").alias("centre")), "centres")
+
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        marked = texts.select("print", "n", *_MARKS)
+        a, b = marked.alias("x"), marked.alias("y")
+        return (pairs.join(a, F.col("a") == F.col("x.print")).join(b, F.col("b") == F.col("y.print"))
+                .where(_may_be_similar("x", "y", similarity)).select("a", "b"))
 
     def aligned(pairs: DataFrame, name: str) -> DataFrame:
+        """Those of the pairs that are similar."""
+        pairs = work.table(pairs, f"{name}-pairs")
+        words = work.table(_word_lists(docs, pairs.select(F.explode(F.array("a", "b")).alias("print"))), f"{name}-words")
         return work.table(_aligned(
-            pairs.join(lists.select(F.col("print").alias("a"), F.col("words").alias("wa")), "a")
-            .join(lists.select(F.col("print").alias("b"), F.col("words").alias("wb")), "b"), similarity).where("similar").select("a", "b"), name)
+            pairs.join(words.toDF("a", "wa"), "a").join(words.toDF("b", "wb"), "b"), similarity).where("similar").select("a", "b"), name)
 
-    centres = work.table(
-        members.join(centrality, "print").groupBy("bucket").agg(F.max(F.struct("score", "print")).alias("c")).select("bucket", F.col("c.print").alias("centre")), "centres")
-    links = aligned(
-        members.join(centres, "bucket").where("print != centre")
-        .select(F.least("print", "centre").alias("a"), F.greatest("print", "centre").alias("b")).distinct(), "centre-links")
+    def pairs_with(table: DataFrame, other: str) -> DataFrame:
+        return table.where(F.col("print") != F.col(other)).select(F.least("print", other).alias("a"), F.greatest("print", other).alias("b")).distinct()
+
+    links = aligned(with_texts(pairs_with(members.join(centres, "bucket"), "centre")), "centre-links")
     # The centre has met all others of its bucket. Those are done as well if they are in one class.
-    roots = components(work, links, "centre-classes")
-    rest = (
-        members.where("size > 2").join(centres, "bucket").where("print != centre")
-        .join(roots.withColumnRenamed("v", "print"), "print", "left").select("print", "bucket", "size", F.coalesce("root", "print").alias("root"))
-    )
-    rest = work.table(rest, "rest")
+    roots = components(work, links, "centre-classes").withColumnRenamed("v", "print")
+    rest = members.where("size > 2").join(centres, "bucket").where("print != centre").select("print", "bucket")
+    rest = work.table(_by_length(
+        rest.join(texts.select("print", "n"), "print").join(roots, "print", "left").withColumn("root", F.coalesce("root", "print")), similarity), "rest")
+    links = links.union(aligned(with_texts(pairs_with(rest, "shortest")), "short-links"))
+    roots = components(work, links, "short-classes").withColumnRenamed("v", "print")
+    rest = work.table(
+        rest.where("size > 2 and print != shortest").drop("root").join(roots, "print", "left")
+        .select("print", "bucket", "size", F.coalesce("root", "print").alias("root")), "open")
     several = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    return links.union(aligned(work.table(_open_pairs(rest.join(several, "bucket"), lists, similarity), "open-pairs"), "other-links"))
+    return links.union(aligned(_open_pairs(rest.join(several, "bucket"), texts, similarity), "other-links")).distinct()
 
 
 def components(work: Workspace, links: DataFrame, name: str = "classes") -> DataFrame:
@@ -277,7 +315,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     base = keyed(docs)
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         rows = work.table(_sketched(base), "sketches")
-        texts = work.table(rows.where("print is not null").groupBy("print").agg(F.first("sketches").alias("sketches")), "texts")
+        texts = work.table(rows.where("print is not null").select("print", "n", "sketches", *_MARKS).dropDuplicates(["print"]), "texts")
         links = work.table(similar_texts(work, base, texts, similarity), "links")
         roots = components(work, links)
         degrees = links.union(links.select("b", "a")).groupBy("a").count()

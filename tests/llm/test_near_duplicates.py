@@ -101,7 +101,7 @@ def test_marks_never_rule_out_similar_texts():
         a = [rng.randint(0, 2**32 - 1) for _ in range(rng.randint(1, 60))]
         b = edited(rng, a, 0.2, a) or a
         x, y = word_marks(np.array(a + b, np.uint32), np.array([len(a), len(b)])).view(np.uint64)
-        assert int(np.bitwise_count(x ^ y).sum()) <= 2 * distance(a, b)
+        assert int(np.bitwise_count(x ^ y).sum()) <= 2 * distance(a, b) - abs(len(a) - len(b))
 
 
 def test_empty_table(spark):
