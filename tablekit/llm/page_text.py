@@ -3,8 +3,8 @@
 Pages of one host come from the same templates. They are dealt to runs, and
 each run is aligned with its first page by simple tree matching (Yang 1991).
 Text that stands at the same place of nearly all different pages belongs to the
-template. What varies is content: all of it, or where articles hold most of it,
-the articles, whole.
+template, and what varies is content. A page that marks its articles as such
+is taken at its word: they are its content, whole.
 Elements that HTML or their names declare to be menus, notices, adverts and
 the like are no content wherever they stand: their text may vary as well.
 """
@@ -45,6 +45,10 @@ BLOCKS = set(
     "header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
 #: Elements that hold an article.
 ARTICLES = set("article main".split())
+#: Elements whose text is read as one: what stands inside is part of it, whatever its name.
+SENTENCES = set("p h1 h2 h3 h4 h5 h6".split())
+#: Elements nested deeper are not aligned; their text counts as content.
+DEEPEST = 200
 #: Elements that end the search for an open paragraph.
 CONTAINERS = set("article body div main section table tbody td tr html center".split())
 #: Opening one of these ends an open one of its kind.
@@ -60,19 +64,24 @@ KEPT_ANYWAY = set("html body article main h1 h2 h3 h4 h5 h6".split())
 
 
 class Node:
-    __slots__ = ("label", "tag", "parts", "shape", "size")
+    __slots__ = ("label", "tag", "parts", "depth", "shape", "size")
 
-    def __init__(self, tag: str, label: str):
-        self.tag, self.label, self.parts = tag, label, []  # parts: nodes and texts, in page order
+    def __init__(self, tag: str, label: str, depth: int = 0):
+        self.tag, self.label, self.depth, self.parts = tag, label, depth, []  # parts: nodes and texts, in page order
 
 
-def _no_content(tag: str, attributes: str) -> tuple[bool, str]:
+def _no_content(tag: str, attributes: str, stack: list[Node]) -> tuple[bool, str]:
+    """Whether an element opened inside those of ``stack`` never holds main text, and its label."""
     label = tag
     if attributes and (found := _NAMES.findall(attributes)):
         names = " ".join(a or b or c for _, a, b, c in found).lower()
         label = f"{tag}.{names}"
         if tag not in KEPT_ANYWAY and not NO_CONTENT_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names)):
-            return True, label
+            block = next((x.tag for x in reversed(stack) if x.tag in BLOCKS), "")
+            if tag in BLOCKS or block not in SENTENCES:
+                return True, label
+    if tag == "header" and any(x.tag == "article" for x in stack):
+        return False, label  # it holds the article's title
     return tag in NO_CONTENT, label
 
 
@@ -118,11 +127,11 @@ def parse(page: str) -> Node:
                         break
             if hidden and len(stack) <= hidden:
                 hidden = 0
-            drop, label = _no_content(tag, m[3])
+            drop, label = _no_content(tag, m[3], stack)
             if tag in RAW:
                 close = re.compile(f"</{tag}", re.I).search(page, at)
                 at = close.start() if close else end
-            node = Node(tag, label)
+            node = Node(tag, label, len(stack))
             if not hidden and not (drop or tag in RAW):
                 stack[-1].parts.append(node)
             if tag not in VOID:
@@ -134,17 +143,24 @@ def parse(page: str) -> Node:
     return root
 
 
-def measure(node: Node) -> None:
+def _nodes(node: Node) -> list[Node]:
+    return [x for x in node.parts if isinstance(x, Node)]
+
+
+def _tree(root: Node) -> Iterator[Node]:
+    """A node and all below it, in page order."""
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        yield node
+        waiting.extend(reversed(_nodes(node)))
+
+
+def measure(root: Node) -> None:
     """Give every node its ``shape``, equal for subtrees with equal elements, and ``size``."""
-    shape, size = [node.label], 1
-    for part in node.parts:
-        if isinstance(part, Node):
-            measure(part)
-            shape.append(part.shape)
-            size += part.size
-        else:
-            shape.append(0)
-    node.shape, node.size = hash(tuple(shape)), size
+    for node in reversed(list(_tree(root))):  # what is below a node comes first
+        node.shape = hash((node.label, *(x.shape if isinstance(x, Node) else 0 for x in node.parts)))
+        node.size = 1 + sum(x.size for x in _nodes(node))
 
 
 def _score(a: Node, b: Node, known: dict) -> int:
@@ -153,14 +169,25 @@ def _score(a: Node, b: Node, known: dict) -> int:
         return 0
     if a.shape == b.shape:
         return a.size
+    if max(a.depth, b.depth) > DEEPEST:
+        return 1
     key = (a.shape, b.shape)
     if key not in known:
-        known[key] = 1 + _table(_nodes(a), _nodes(b), known)[-1][-1]
+        same, xs, ys = _unlike(_nodes(a), _nodes(b))
+        known[key] = 1 + sum(x.size for x, _ in same) + _table(xs, ys, known)[-1][-1]
     return known[key]
 
 
-def _nodes(node: Node) -> list[Node]:
-    return [x for x in node.parts if isinstance(x, Node)]
+def _unlike(xs: list[Node], ys: list[Node]) -> tuple[list[tuple[Node, Node]], list[Node], list[Node]]:
+    """Pairs of equal shape at both ends of two rows of nodes, which belong to
+    a largest matching, and the nodes between."""
+    n, head, tail = min(len(xs), len(ys)), 0, 0
+    while head < n and xs[head].shape == ys[head].shape:
+        head += 1
+    while tail < n - head and xs[-1 - tail].shape == ys[-1 - tail].shape:
+        tail += 1
+    a, b = len(xs) - tail, len(ys) - tail
+    return [*zip(xs[:head], ys[:head]), *zip(xs[a:], ys[b:])], xs[head:a], ys[head:b]
 
 
 def _table(xs: list[Node], ys: list[Node], known: dict) -> list[list[int]]:
@@ -173,83 +200,77 @@ def _table(xs: list[Node], ys: list[Node], known: dict) -> list[list[int]]:
     return rows
 
 
-def align(a: Node, b: Node, known: dict, pairs: list[tuple[Node, Node]]) -> None:
-    """List the node pairs of a largest matching of two trees with equal roots."""
-    pairs.append((a, b))
-    xs, ys = _nodes(a), _nodes(b)
-    if a.shape == b.shape:
-        for x, y in zip(xs, ys):
-            align(x, y, known, pairs)
-        return
-    rows = _table(xs, ys, known)
-    i, j = len(xs), len(ys)
-    while i and j:
-        if rows[i][j] == rows[i - 1][j]:
-            i -= 1
-        elif rows[i][j] == rows[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            align(xs[i], ys[j], known, pairs)
+def align(a: Node, b: Node, known: dict) -> Iterator[tuple[Node, Node]]:
+    """The node pairs of a largest matching of two trees with equal roots."""
+    waiting = [(a, b)]
+    while waiting:
+        a, b = waiting.pop()
+        yield a, b
+        if max(a.depth, b.depth) > DEEPEST:
+            continue
+        same, xs, ys = _unlike(_nodes(a), _nodes(b))
+        waiting.extend(same)
+        rows = _table(xs, ys, known)
+        i, j = len(xs), len(ys)
+        while i and j:
+            if rows[i][j] == rows[i - 1][j]:
+                i -= 1
+            elif rows[i][j] == rows[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                waiting.append((xs[i], ys[j]))
 
 
 def _texts(node: Node) -> list[str]:
     return [x for x in node.parts if isinstance(x, str) and not x.isspace()]
 
 
-def _articles(node: Node) -> list[Node]:
-    """The outermost articles below a node."""
-    return [y for x in _nodes(node) for y in ([x] if x.tag in ARTICLES else _articles(x))]
-
-
-def _slots(pages: list[Node], fixed: set[tuple[int, str]]) -> list[list[Node]]:
-    """The elements of each page that hold its content: its articles if those
-    of all pages hold over half of the varying text, or else the whole page."""
-
-    def varying(node: Node) -> int:
-        return sum(varying(x) if isinstance(x, Node) else len(x.strip()) * ((id(node), x) not in fixed) for x in node.parts)
-
-    articles = [_articles(page) for page in pages]
-    if 2 * sum(varying(x) for found in articles for x in found) <= sum(varying(page) for page in pages):
-        return [[page] for page in pages]
-    return [found or [page] for page, found in zip(pages, articles)]
+def _articles(page: Node) -> list[Node]:
+    """The outermost articles of a page."""
+    found, waiting = [], [page]
+    while waiting:
+        node = waiting.pop()
+        if node.tag in ARTICLES:
+            found.append(node)
+        else:
+            waiting.extend(reversed(_nodes(node)))
+    return found
 
 
 def _text(nodes: list[Node], fixed: set[tuple[int, str]]) -> str:
+    """The text of some elements without what is ``fixed``, a line for each block."""
     blocks: list[list[str]] = [[]]
-    for node in nodes:
-        _blocks(node, fixed, blocks)
-        blocks.append([])
-    lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks if b)
-    return "\n".join(x for x in lines if x)
-
-
-def _blocks(node: Node, fixed: set[tuple[int, str]], blocks: list[list[str]]) -> None:
-    for part in node.parts:
-        if isinstance(part, str):
-            if (id(node), part) not in fixed:
-                blocks[-1].append(part)
-        elif part.tag in BLOCKS:
-            blocks.append([])
-            _blocks(part, fixed, blocks)
+    waiting: list = [x for node in reversed(nodes) for x in (None, node)]  # None: a block ends
+    while waiting:
+        node = waiting.pop()
+        if node is None:
             blocks.append([])
+        elif isinstance(node, str):
+            blocks[-1].append(node)
         else:
-            if part.tag in ("br", "td", "th"):
+            if node.tag in BLOCKS:
+                blocks.append([])
+                waiting.append(None)
+            elif node.tag in ("br", "td", "th"):
                 blocks[-1].append(" ")
-            _blocks(part, fixed, blocks)
+            waiting.extend(x for x in reversed(node.parts) if isinstance(x, Node) or (id(node), x) not in fixed)
+    lines = (" ".join(html.unescape("".join(b)).split()) for b in blocks if b)
+    return "\n".join(x for x in lines if x)
 
 
 def main_texts(pages: list[str]) -> list[str]:
-    """The main text of pages of one host, aligned with the first of them.
+    """The main text of pages of one host.
 
-    Pages with the same article are copies. One of them is aligned for all, so
-    that an article doesn't pass for a template because it is stored often.
+    Those with articles are done. The others are aligned with the first of them.
+    Pages with the same text are copies: one of them is aligned for all, so
+    that a text doesn't pass for a template because it is stored often.
     """
     parsed = [parse(p) for p in pages]
-    articles = [_text(_articles(tree) or [tree], set()) for tree in parsed]
-    different = dict(zip(reversed(articles), reversed(parsed)))
-    names = list(dict.fromkeys(articles))
-    trees = [different[x] for x in names]
+    articles = [_text(_articles(tree), set()) for tree in parsed]
+    whole = [found or _text([tree], set()) for found, tree in zip(articles, parsed)]
+    different = {text: tree for text, found, tree in zip(whole, articles, parsed) if not found}
+    trees = list(different.values())
     fixed: set[tuple[int, str]] = set()  # texts of the template, by the node that holds them
     if len(trees) >= TEMPLATE_PAGES:
         for tree in trees:
@@ -258,16 +279,14 @@ def main_texts(pages: list[str]) -> list[str]:
         stands = Counter()
         matched = []
         for tree in trees:
-            pairs: list[tuple[Node, Node]] = []
-            align(trees[0], tree, known, pairs)
-            for ours, theirs in pairs:
+            for ours, theirs in align(trees[0], tree, known):
                 for text in set(_texts(theirs)).intersection(_texts(ours)):
                     stands[id(ours), text] += 1
                     matched.append((id(ours), id(theirs), text))
         least = max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(trees))
         fixed = {(theirs, text) for ours, theirs, text in matched if stands[ours, text] >= least}
-    texts = {name: _text(slots, fixed) for name, slots in zip(names, _slots(trees, fixed))}
-    return [texts[x] for x in articles]
+    varying = {text: _text([tree], fixed) for text, tree in different.items()}
+    return [found or varying[text] for found, text in zip(articles, whole)]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

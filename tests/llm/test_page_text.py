@@ -13,8 +13,8 @@ def page(i, body, extra=""):
 def test_only_the_article_is_left():
     body = "<p><b>One &amp; two<br>three</b><p>Line\n  four<script>var t='</p>';</script><ul><li>a<li>b</ul><aside>Side</aside><div class='comments'>Nice!</div>"
     texts = main_texts([page(i, body + f"<p>End {i}") for i in range(5)] + [page(9, "<p>x</p>", "<form>Sign up</form>")])
-    # The body text is the same on nearly all of these pages, so only what varies is content.
-    assert texts[0] == "Title 0\nEnd 0" and texts[5] == "Title 9\nx"
+    # Most of these articles share their body text. It is theirs all the same.
+    assert texts[0] == "Title 0\nOne & two three\nLine four\na\nb\nEnd 0" and texts[5] == "Title 9\nx"
     assert main_texts([page(1, body)]) == ["Title 1\nOne & two three\nLine four\na\nb"]
 
 
@@ -37,6 +37,24 @@ def test_all_parts_of_an_article_are_kept():
     assert all(t.startswith(f"First {i}\nsecond{i}") for i, t in enumerate(texts[6:]))
 
 
+def test_headings_that_all_articles_share_are_kept():
+    recipe = "<body><div>Cook book</div><article><header><h1>Dish {0}</h1></header><h2>Ingredients</h2><p>Flour {0}<h2>Method</h2><p>Stir {0}</article>"
+    for n in (3, 8):
+        assert main_texts([recipe.format(i) for i in range(n)]) == [f"Dish {i}\nIngredients\nFlour {i}\nMethod\nStir {i}" for i in range(n)]
+
+
+def test_names_inside_a_sentence_drop_nothing():
+    page = "<article><p>At <a class='share-price'>12 pounds</a> it was cheap.<div class='share'>Send</div></article>"
+    assert main_texts([page]) == ["At 12 pounds it was cheap."]
+
+
+def test_deeply_nested_and_long_pages():
+    deep = [f"<body><div>Shop</div>{'<div>' * 3000}Story {i}{'</div>' * 3000}" for i in range(5)]
+    assert main_texts(deep) == [f"Story {i}" for i in range(5)]
+    long = ["<body><div>Shop</div>" + "".join(f"<p>{i} {j}" for j in range(3000 + i)) for i in range(5)]
+    assert main_texts(long) == ["\n".join(f"{i} {j}" for j in range(3000 + i)) for i in range(5)]
+
+
 def test_every_page_of_a_host_loses_the_template(spark):
     rows = [(h * 1000 + i, f"http://h{h}.example/{i}", f"<body><div>Welcome to the shop</div><div>Story {h} {i}</div>")
             for h, n in enumerate((4, 25, 26, 27, 49, 75, 300)) for i in range(n)]
