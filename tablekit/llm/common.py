@@ -28,8 +28,14 @@ def doc_number() -> Column:
 
 
 def text_mark() -> Column:
-    """Tells apart texts that carry the same document id."""
-    return F.hash(F.col("doc_id").isNull(), F.col("text"))
+    """Tells apart texts that carry the same document id. Few do, so 32 bits
+    are enough and keep shuffles small; documents without an id get all 64."""
+    return _mark(F.col("doc_id"), F.col("text"))
+
+
+def _mark(doc_id: Column, text: Column) -> Column:
+    text = text.cast("string")
+    return F.when(doc_id.isNull(), F.xxhash64(F.isnull(text), text)).otherwise(F.hash(text).cast("long"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -81,6 +87,9 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
+        self.delete()
+
+    def delete(self) -> None:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -114,7 +123,7 @@ def in_table(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
 def _matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = small(keys.toDF("wanted_k", "wanted_t"))
     k = F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID))
-    t = F.hash(docs["doc_id"].isNull(), docs["text"])
+    t = _mark(docs["doc_id"], docs["text"])
     return docs.join(wanted, (k == wanted["wanted_k"]) & (t == wanted["wanted_t"]), how)
 
 

@@ -120,7 +120,7 @@ def postings(docs: DataFrame, rare: np.ndarray, pairs: np.ndarray, length: int)
                         np.concatenate([np.zeros(n), np.arange(m + 1) * (2 * reach + 1)]).astype(np.int32), fp.signed(around.ravel())),
                 ], ["pair", "doc_id", "k", "t", "place", "apart", "around"])
 
-    return docs.mapInArrow(emit, "pair long, doc_id long, k long, t int, place long, apart int, around array<long>")
+    return docs.mapInArrow(emit, "pair long, doc_id long, k long, t long, place long, apart int, around array<long>")
 
 
 def phrase_matches(docs: DataFrame, items: DataFrame, length: int = 10) -> tuple[DataFrame, DataFrame]:

@@ -142,7 +142,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
                      *(pa.array(marks[:, i]) for i in range(MARKS))],
                     ["doc_id", "k", "t", "print", "n", "sketches", *_MARKS])
 
-    return docs.mapInArrow(emit, "doc_id long, k long, t int, print long, n long, sketches array<long>, " + ", ".join(f"{m} long" for m in _MARKS))
+    return docs.mapInArrow(emit, "doc_id long, k long, t long, print long, n long, sketches array<long>, " + ", ".join(f"{m} long" for m in _MARKS))
 
 
 def _codes(prints: np.ndarray) -> np.ndarray:

@@ -131,7 +131,7 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFra
                      _lists(values, length)],
                     ["doc_id", "k", "t", "n", "print", "g", "prefix"])
 
-    return docs.mapInArrow(emit, "doc_id long, k long, t int, n long, print long, g long, prefix array<long>")
+    return docs.mapInArrow(emit, "doc_id long, k long, t long, n long, print long, g long, prefix array<long>")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:

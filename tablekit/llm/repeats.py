@@ -118,7 +118,7 @@ def repeated_places(
                      (at - lo).astype(np.int32), content(data, runs, lo, np.where(send, hi - lo + 1, 0))],
                     ["context", "k", "t", "first", "n", "lead", "content"])
 
-    return docs.select("k", "t", "text").mapInArrow(emit, f"context long, k long, t int, first int, n int, lead int, content {content_type}")
+    return docs.select("k", "t", "text").mapInArrow(emit, f"context long, k long, t long, first int, n int, lead int, content {content_type}")
 
 
 def cut_out(docs: DataFrame, ranges: DataFrame, unit: Callable, result: str) -> DataFrame:

@@ -24,38 +24,74 @@ def _cell(level: int) -> Column:
     return F.shiftrightunsigned(hashed, 64 - BITS * (place + 1)).bitwiseAND((1 << BITS) - 1)
 
 
-def assign_shards(rows: DataFrame, limit: int) -> DataFrame:
-    """Add ``shard``, a string of hash bits, to a staged table that has
-    ``n_bytes``, ``content_hash`` and ``row_hash``. The bytes of a shard add up
-    to ``limit`` at most, unless it holds a single row."""
-    open_rows, level = rows.withColumn("prefix", F.lit("")).withColumn("shard", F.lit(None).cast("string")), 0
-    while True:
-        cells = open_rows.where("shard is null").groupBy("prefix", _cell(level).alias("cell")).agg(
-            F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n"))
+def _located(rows: DataFrame, directory: DataFrame, level: int) -> DataFrame:
+    """Rows with the ``shard`` that a level's directory names for them, or else the ``prefix`` that goes on."""
+    return (
+        rows.join(small(directory), F.isnull("shard") & (F.col("prefix") == F.col("parent")) & (_cell(level) == F.col("parent_cell")), "left")
+        .withColumn("shard", F.coalesce("shard", "leaf")).withColumn("prefix", F.coalesce("child", "prefix"))
+        .drop("parent", "parent_cell", "leaf", "child")
+    )
+
+
+def _unplaced(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("prefix", F.lit("")).withColumn("shard", F.lit(None).cast("string"))
+
+
+def directories(rows: DataFrame, limit: int, levels: int = 2 * 64 // BITS) -> list[DataFrame] | None:
+    """The directory of each level for a staged table that has ``n_bytes``,
+    ``content_hash`` and ``row_hash``; None if ``levels`` are not enough."""
+    open_rows, found = _unplaced(rows.select("n_bytes", "content_hash", "row_hash")), []
+    prefixes = rows.sparkSession.createDataFrame([("",)], "prefix string")
+    for level in range(levels):
+        # Cells without rows are listed as well, so that every hash has a shard.
+        every = prefixes.select("prefix", F.explode(F.sequence(F.lit(0).cast("long"), F.lit((1 << BITS) - 1).cast("long"))).alias("cell"), F.lit(0), F.lit(0))
+        cells = (
+            open_rows.where("shard is null").select("prefix", _cell(level).alias("cell"), "n_bytes", F.lit(1).alias("n")).union(every)
+            .groupBy("prefix", "cell").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n").alias("n"))
+        )
         bits = F.lpad(F.bin("cell"), BITS, "0")
         together = Window.partitionBy("prefix", "bits")  # at most 2 ** BITS cells
-        fits = (F.sum("n_bytes").over(together) <= limit) | (F.sum("n").over(together) == 1)
+        fits = (F.sum("n_bytes").over(together) <= limit) | (F.sum("n").over(together) <= 1)
         directory = staged(
             cells.select("prefix", "cell", "n_bytes", "n", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BITS)), lambda d: F.substring(bits, F.lit(1), d))).alias("bits"))
             .withColumn("fits", fits).groupBy("prefix", "cell")
             .agg(F.min_by("bits", F.when(F.col("fits"), F.length("bits"))).alias("bits"))
             .select(F.col("prefix").alias("parent"), F.col("cell").alias("parent_cell"), F.concat("prefix", "bits").alias("leaf"),
                     F.concat("prefix", F.lpad(F.bin("cell"), BITS, "0")).alias("child")), f"directory-{level}")
-        open_rows = (
-            open_rows.join(small(directory), F.isnull("shard") & (F.col("prefix") == F.col("parent")) & (_cell(level) == F.col("parent_cell")), "left")
-            .withColumn("shard", F.coalesce("shard", "leaf")).withColumn("prefix", F.coalesce("child", "prefix"))
-            .drop("parent", "parent_cell", "leaf", "child")
-        )
-        level += 1
+        found.append(directory)
         if directory.where("leaf is null").isEmpty():
-            return open_rows.drop("prefix", "content_hash", "row_hash")
+            return found
+        prefixes = directory.where("leaf is null").select(F.col("child").alias("prefix"))
+        open_rows = _located(open_rows, directory, level)
+    return None
+
 
+def assign_shards(rows: DataFrame, found: list[DataFrame]) -> DataFrame:
+    """Replace ``content_hash`` and ``row_hash`` by ``shard``, a string of hash
+    bits. The bytes of a shard add up to the limit at most, unless it holds a
+    single row."""
+    rows = _unplaced(rows)
+    for level, directory in enumerate(found):
+        rows = _located(rows, directory, level)
+    return rows.drop("prefix", "content_hash", "row_hash")
 
-def _hashed(docs: DataFrame, *columns: Column) -> DataFrame:
-    """The columns with what ``assign_shards`` needs; row numbers are written down, so reruns agree."""
-    return staged(docs.select(
+
+def _hashed(docs: DataFrame, row_hash: Column, *columns: Column) -> DataFrame:
+    return docs.select(
         *columns, F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long").alias("n_bytes"),
-        F.xxhash64(doc_number(), text_mark()).alias("content_hash"), F.xxhash64(F.monotonically_increasing_id()).alias("row_hash")), "hashed")
+        F.xxhash64(doc_number(), text_mark()).alias("content_hash"), row_hash.alias("row_hash"))
+
+
+def _sharded(docs: DataFrame, limit: int, *columns: Column) -> DataFrame:
+    """The columns with ``n_bytes`` and ``shard``. Hashes of the content place
+    documents without writing them down. Only if equal documents alone are too
+    large for a shard do rows get numbers, which must be written to stay."""
+    rows = _hashed(docs, F.lit(0).cast("long"), *columns)
+    found = directories(staged(rows.select("n_bytes", "content_hash", "row_hash"), "hashed"), limit, 64 // BITS)
+    if found is None:
+        rows = staged(_hashed(docs, F.xxhash64(F.monotonically_increasing_id()), *columns), "numbered")
+        found = directories(rows, limit)
+    return assign_shards(rows, found)
 
 
 def shard_documents(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
@@ -66,10 +102,9 @@ def shard_documents(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     that fits. A column named ``shard`` in the input is replaced.
     """
     columns = [c for c in docs.columns if c != "shard"]
-    rows = assign_shards(_hashed(docs, F.struct(*columns).alias("row")), limit)
-    return rows.repartition("shard").select("row.*", "shard")
+    return _sharded(docs, limit, F.struct(*columns).alias("row")).repartition("shard").select("row.*", "shard")
 
 
 def sharding_report(spark: SparkSession, root: str) -> DataFrame:
     """The shard of each document, for shards of 64 MiB."""
-    return assign_shards(_hashed(read_documents(spark, root), F.col("doc_id")), SHARD_BYTES).select("doc_id", "n_bytes", "shard")
+    return _sharded(read_documents(spark, root), SHARD_BYTES, F.col("doc_id")).select("doc_id", "n_bytes", "shard")

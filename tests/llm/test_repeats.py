@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tablekit.llm.common import text_mark
 from tablekit.llm.substring_dedup import remove_repeated_passages
 from tablekit.llm.suffix_dedup import remove_earlier_strings
 
@@ -77,3 +78,8 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).count() == 0
     assert remove_earlier_strings(docs).count() == 0
+
+
+def test_texts_without_id_are_told_apart(spark):
+    rows = spark.createDataFrame([(None, f"text {i}") for i in range(200_000)] + [(None, None), (None, "")], "doc_id long, text string")
+    assert rows.select(text_mark()).distinct().count() == 200_002
