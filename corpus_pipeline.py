@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.llm import decontamination, mixing, near_duplicates, quality, sharding
-from tablekit.llm.common import read_documents, staged
+from tablekit.llm.common import Workspace, read_documents
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +45,13 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to the table ``documents`` in ``sf_dir``. What a stage
+    has written is deleted once the next one is done."""
+    docs, before = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        work = Workspace(spark, name.replace(" ", "-"))
+        docs = work.table(stage(spark, docs, sf_dir), "documents")
+        if before:
+            before.delete()
+        before = work
     return docs
