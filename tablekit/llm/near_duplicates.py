@@ -11,13 +11,14 @@ most central text, then with the shortest of about their own length, which has
 the least beside what all share. That joins most copies to one class. Pairs of a
 bucket and of fitting lengths that are still in different classes follow. Marks
 of their words tell for most pairs that they differ too much; only the others
-are aligned, and only their words are moved.
+are aligned. Pairs of one part of a bucket are aligned together, so that the words
+of a text are moved once for all its pairs there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,9 @@ SKETCHES = 32
 KEPT = 2
 #: 64-bit columns that hold the marks of a text's words.
 MARKS = 32
-#: Larger buckets are compared in cells of about this many texts a side, by different tasks.
+#: Larger buckets are compared in cells of about this many texts and words a side, by different tasks.
 CELL_TEXTS = 1000
+CELL_WORDS = 1 << 21
 _MARKS = [f"m{i}" for i in range(MARKS)]
 
 
@@ -190,8 +192,8 @@ def _may_be_similar(a: str, b: str, similarity: float) -> Column:
     return (longer - shorter <= most) & (differ <= 2 * most - (longer - shorter))
 
 
-def _aligned(pairs: DataFrame, similarity: float) -> DataFrame:
-    """``a, b, similar`` for pairs given with both word lists."""
+def _aligned(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs ``a, b`` whose texts are similar, by their ``words``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,16 +203,43 @@ def _aligned(pairs: DataFrame, similarity: float) -> DataFrame:
                 similar.append(edits_within(x, y, int((1 - similarity) * max(len(x), len(y)) + 1e-9)))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_())], ["a", "b", "similar"])
 
-    return pairs.select("a", "b", "wa", "wb").mapInArrow(emit, "a long, b long, similar boolean")
+    both = pairs.join(words.toDF("a", "wa"), "a").join(words.toDF("b", "wb"), "b").select("a", "b", "wa", "wb")
+    return both.mapInArrow(emit, "a long, b long, similar boolean").where("similar").select("a", "b")
+
+
+def _numbered(words: np.ndarray) -> np.ndarray:
+    """The words in order, the first, second, ... occurrence told apart."""
+    words = np.sort(words).astype(np.uint64)
+    return words << np.uint64(32) | (np.arange(len(words)) - np.searchsorted(words, words)).astype(np.uint64)
+
+
+def _aligned_in_cells(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """As ``_aligned``, for pairs with a ``cell`` that many of them share. Each
+    word in both texts saves one edit at most, so few pairs need an alignment."""
+
+    def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        lists = {p.as_py(): np.frombuffer(w.as_buffer(), np.uint32) for p, w in zip(texts["print"], texts["words"])}
+        numbered = {p: _numbered(w) for p, w in lists.items()}
+        similar = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            x, y = lists[a], lists[b]
+            longer = max(len(x), len(y))
+            most = int((1 - similarity) * longer + 1e-9)
+            common = len(np.intersect1d(numbered[a], numbered[b], assume_unique=True))
+            similar.append(longer - common <= most and edits_within(x, y, most))
+        return pairs.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    texts = pairs.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("print")).distinct().join(words, "print")
+    return pairs.groupBy("cell").cogroup(texts.groupBy("place")).applyInArrow(compare, "a long, b long")
 
 
 def _open_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of one bucket in different classes that may be similar by
-    the marks of their words. ``members`` has ``print, bucket, size, root``."""
-    cells = F.ceil(F.col("size") / CELL_TEXTS).cast("int")
+    the marks of their words, and a ``cell`` in which they met. ``members`` has
+    ``print, bucket, cells, root``."""
     # Each text has a number below the bucket's number of cells a side, and goes to every cell of its row and column.
     placed = (
-        members.join(texts.select("print", "n", *_MARKS), "print").withColumn("cells", cells)
+        members.join(texts.select("print", "n", *_MARKS), "print")
         .withColumn("own", F.pmod(F.xxhash64("print"), F.col("cells")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
         .select("bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "print", "root", "n", *_MARKS)
@@ -221,19 +250,22 @@ def _open_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> Data
     same = (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.x") == F.col("r.x")) & (F.col("l.y") == F.col("r.y"))
     return (
         left.join(right, same & once & (F.col("l.root") != F.col("r.root")) & _may_be_similar("l", "r", similarity))
-        .select(F.least("l.print", "r.print").alias("a"), F.greatest("l.print", "r.print").alias("b")).distinct()
+        .select(F.least("l.print", "r.print").alias("a"), F.greatest("l.print", "r.print").alias("b"), F.xxhash64("l.bucket", "l.x", "l.y").alias("cell"))
+        .groupBy("a", "b").agg(F.min("cell").alias("cell"))
     )
 
 
 def _by_length(members: DataFrame, similarity: float) -> DataFrame:
     """Part buckets by length, so that two texts of fitting lengths still share
     one, and leave out those whose members are in one class. ``members`` has
-    ``print, n, bucket, root``; adds ``size`` and ``shortest``, a text of each bucket."""
+    ``print, n, bucket, root``; adds ``size``, ``shortest``, a text of each bucket, and
+    ``cells``, how many parts a side are compared apart."""
     band = F.floor(F.log("n") / (math.log(1 / similarity) + 1e-6))
     parted = members.withColumn("band", F.explode(F.array(band, band + 1))).select("print", "root", "n", F.xxhash64("bucket", "band").alias("bucket"))
     several = parted.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min(F.struct("n", "print")).alias("least"), F.min("root").alias("low"), F.max("root").alias("high"))
-    return parted.join(several.where("low != high").select("bucket", "size", F.col("least.print").alias("shortest")), "bucket")
+    cells = F.ceil(F.col("size") * F.greatest(F.lit(1 / CELL_TEXTS), F.col("least.n") / CELL_WORDS)).cast("int")
+    return parted.join(several.where("low != high").select("bucket", "size", F.col("least.print").alias("shortest"), cells.alias("cells")), "bucket")
 
 
 def similar_texts(work: Workspace, docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -254,12 +286,12 @@ def similar_texts(work: Workspace, docs: DataFrame, texts: DataFrame, similarity
         return (pairs.join(a, F.col("a") == F.col("x.print")).join(b, F.col("b") == F.col("y.print"))
                 .where(_may_be_similar("x", "y", similarity)).select("a", "b"))
 
-    def aligned(pairs: DataFrame, name: str) -> DataFrame:
+    def aligned(pairs: DataFrame, name: str, align: Callable[[DataFrame, DataFrame, float], DataFrame] = _aligned) -> DataFrame:
         """Those of the pairs that are similar."""
-        pairs = work.table(pairs, f"{name}-pairs")
-        words = work.table(_word_lists(docs, pairs.select(F.explode(F.array("a", "b")).alias("print"))), f"{name}-words")
-        return work.table(_aligned(
-            pairs.join(words.toDF("a", "wa"), "a").join(words.toDF("b", "wb"), "b"), similarity).where("similar").select("a", "b"), name)
+        with Workspace(docs.sparkSession, name) as own:
+            pairs = own.table(pairs, "pairs")
+            words = own.table(_word_lists(docs, pairs.select(F.explode(F.array("a", "b")).alias("print"))), "words")
+            return work.table(align(pairs, words, similarity), name)
 
     def pairs_with(table: DataFrame, other: str) -> DataFrame:
         return table.where(F.col("print") != F.col(other)).select(F.least("print", other).alias("a"), F.greatest("print", other).alias("b")).distinct()
@@ -274,9 +306,9 @@ def similar_texts(work: Workspace, docs: DataFrame, texts: DataFrame, similarity
     roots = components(work, links, "short-classes").withColumnRenamed("v", "print")
     rest = work.table(
         rest.where("size > 2 and print != shortest").drop("root").join(roots, "print", "left")
-        .select("print", "bucket", "size", F.coalesce("root", "print").alias("root")), "open")
+        .select("print", "bucket", "cells", F.coalesce("root", "print").alias("root")), "open")
     several = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    return links.union(aligned(_open_pairs(rest.join(several, "bucket"), texts, similarity), "other-links")).distinct()
+    return links.union(aligned(_open_pairs(rest.join(several, "bucket"), texts, similarity), "other-links", _aligned_in_cells)).distinct()
 
 
 def components(work: Workspace, links: DataFrame, name: str = "classes") -> DataFrame:

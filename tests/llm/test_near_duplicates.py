@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablekit.llm.near_duplicates import edits_within, near_duplicate_classes, word_marks
+from tablekit.llm.near_duplicates import _aligned_in_cells, edits_within, near_duplicate_classes, word_marks
 
 
 def distance(a, b):
@@ -106,3 +106,15 @@ def test_marks_never_rule_out_similar_texts():
 
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_pairs_aligned_in_cells_match_the_full_table(spark):
+    rng = random.Random(8)
+    start = rng.choices(range(30), k=40)
+    texts = [start, start, [7], [7, 7, 7, 7, 7]] + [edited(rng, start, share, range(30)) for share in (0.05, 0.1, 0.15, 0.2, 0.25, 0.3) for _ in range(4)]
+    words = spark.createDataFrame([(i, np.array(t, np.uint32).tobytes()) for i, t in enumerate(texts)], "print long, words binary")
+    pairs = [(a, b) for b in range(len(texts)) for a in range(b)]
+    expected = {(a, b) for a, b in pairs if distance(texts[a], texts[b]) <= int(0.2 * max(len(texts[a]), len(texts[b])) + 1e-9)}
+    met = spark.createDataFrame([(a, b, a % 3) for a, b in pairs], "a long, b long, cell long")
+    assert {tuple(r) for r in _aligned_in_cells(met, words, 0.8).collect()} == expected
+    assert 1 < len(expected) < len(pairs)
