@@ -59,10 +59,11 @@ def order_documents(spark: SparkSession, root: str) -> DataFrame:
 def order_documents_json(spark: SparkSession, root: str) -> DataFrame:
     """Write each order as a JSON document and total the documents per order.
 
-    Missing factors leave an item out of the revenue.
+    Missing factors leave an item out of the revenue. The files are compressed:
+    each document repeats the names of all its fields.
     """
     path = fresh_path(spark, "order-documents")
-    order_documents(spark, root).write.json(path)
+    order_documents(spark, root).write.json(path, compression="gzip")
     return order_totals(spark, path)
 
 

@@ -77,3 +77,9 @@ def test_order_documents_without_parts(spark, odd, tmp_path, empty):
         assert all((r.lines, r.quantity, r.revenue) == (0, 0, 0) for r in got.values())
     if "customer" in empty:
         assert all(r.customer is None for r in got.values())
+
+
+def test_order_documents_are_compressed(spark, sf001):
+    from tablekit.plans.orders import order_documents_json
+    files = order_documents_json(spark, sf001).inputFiles()
+    assert files and all(f.endswith(".json.gz") for f in files)
