@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.time import utc_date
 from tablekit.plans.web import PAGE_VIEW_COLUMNS
-from tablekit.session import fresh_path, read_table
+from tablekit.session import fresh_path, read_table, shuffle_width
 from tablekit.streaming import sinks as S
 from tablekit.streaming.source import Staged, stage_table
 
@@ -74,7 +74,7 @@ def _windowed_counts(stream: DataFrame, size: str, slide: str, keys: list[str],
 
 def page_view_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Views per URL within each one-second arrival batch (deliveries counted as arrived)."""
-    stream = stage_views(spark, root).stream(rows_per_trigger=ROWS_PER_TRIGGER)
+    stream = stage_views(spark, root).stream(least_per_trigger=ROWS_PER_TRIGGER)
     counts = _windowed_counts(stream, "1 second", "1 second", ["url"], "10 seconds").select(
         F.col("w.start").alias("batch_start"), "url", "n"
     )
@@ -84,7 +84,7 @@ def page_view_batch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def page_view_sliding_counts(spark: SparkSession, root: str, size: str = "10 seconds", slide: str = "2 seconds") -> DataFrame:
     """Views per URL over 10-second arrival windows sliding every 2 seconds."""
-    stream = stage_views(spark, root).stream(rows_per_trigger=ROWS_PER_TRIGGER)
+    stream = stage_views(spark, root).stream(least_per_trigger=ROWS_PER_TRIGGER)
     panes = _pane_counts(stream, PANE, ["url"], size, "page_view_sliding_counts")
     return _slide(panes, size, slide, ["url"]).drop("errors")
 
@@ -92,7 +92,7 @@ def page_view_sliding_counts(spark: SparkSession, root: str, size: str = "10 sec
 def zip_error_rate(spark: SparkSession, root: str, size: str = "30 seconds", slide: str = "2 seconds", threshold: float = 0.05) -> DataFrame:
     """Share of non-200 views per postal code (null code its own group) over
     30-second windows sliding every 2 seconds; alert when it reaches 5%."""
-    stream = stage_views(spark, root).stream(rows_per_trigger=ROWS_PER_TRIGGER)
+    stream = stage_views(spark, root).stream(least_per_trigger=ROWS_PER_TRIGGER)
     panes = _pane_counts(stream, PANE, ["zip"], size, "zip_error_rate")
     final = _slide(panes, size, slide, ["zip"]).withColumnRenamed("n", "views")
     ratio = F.col("errors").cast("double") / F.col("views")
@@ -108,7 +108,7 @@ def active_users_windowed(spark: SparkSession, root: str, size: str = "15 second
     The stream keeps one state row per pane and user; the distinct count
     per window is an aggregation of those rows.
     """
-    stream = stage_views(spark, root).stream(rows_per_trigger=ROWS_PER_TRIGGER)
+    stream = stage_views(spark, root).stream(least_per_trigger=ROWS_PER_TRIGGER)
     panes = _pane_counts(stream, PANE, ["user_id"], size, "active_users_windowed")
     return _slide(panes, size, slide, ["user_id"]).groupBy("window_start", "window_end").agg(F.count_distinct("user_id").alias("users"))
 
@@ -117,7 +117,7 @@ def known_user_views(spark: SparkSession, root: str) -> DataFrame:
     """Each arriving view by a known account with its display name, keyed
     by its one-second arrival batch. A stateless stream-static join: the
     account table is joined to every micro-batch."""
-    stream = stage_views(spark, root).stream(rows_per_trigger=ROWS_PER_TRIGGER)
+    stream = stage_views(spark, root).stream(least_per_trigger=ROWS_PER_TRIGGER)
     accounts = read_table(spark, root, "profiles", ["id", "name"]).withColumnRenamed("id", "user_id")
     joined = stream.join(accounts, "user_id").select(
         F.window("arrived_at", "1 second").start.alias("batch_start"), "view_id", "user_id", "name"
@@ -129,7 +129,7 @@ def known_user_views(spark: SparkSession, root: str) -> DataFrame:
 def url_running_counts(spark: SparkSession, root: str, trigger: str = "1 second") -> DataFrame:
     """Running views per URL, emitted in update mode at a fixed trigger
     interval with state in the checkpoint; stated by the final totals."""
-    stream = stage_views(spark, root).stream(rows_per_trigger=max(1, ROWS_PER_TRIGGER // 5))
+    stream = stage_views(spark, root).stream(least_per_trigger=max(1, ROWS_PER_TRIGGER // 5))
     totals = stream.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
     sink = _run(totals, "url_running_counts", trigger=trigger)
     return S.last_write_wins(spark, sink, ["url"], ["n"])
@@ -142,22 +142,24 @@ def ingest_views(staged: Staged, table_path: str, checkpoint: str, limit: int |
     Repeated deliveries are identical rows, so de-duplication only needs
     state for ids seen within the watermark delay.
     """
-    stream = staged.stream(rows_per_trigger=ROWS_PER_TRIGGER, limit=limit)
+    stream = staged.stream(least_per_trigger=ROWS_PER_TRIGGER, limit=limit)
     rows = (
         stream.withWatermark("arrived_at", "1 hour")
         .dropDuplicatesWithinWatermark(["view_id"])
         .select(*PAGE_VIEW_COLUMNS, utc_date("ts").alias("day"))
     )
-    query = (
-        rows.writeStream.queryName("page_view_ingest")
-        .format("parquet")
-        .partitionBy("day")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(processingTime="0 seconds")
-        .start()
-    )
+    # Every micro-batch commits the state of each partition, so their number follows the table.
+    with shuffle_width(stream.sparkSession, staged.total):
+        query = (
+            rows.writeStream.queryName("page_view_ingest")
+            .format("parquet")
+            .partitionBy("day")
+            .option("path", table_path)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(processingTime="0 seconds")
+            .start()
+        )
     S.run_to_end(query)
 
 

@@ -182,11 +182,11 @@ def late_words(spark: SparkSession, store: str) -> int:
     return spark.read.schema(_WORDS).parquet(f"{store}/words").agg(F.coalesce(F.sum("late"), F.lit(0)).alias("n")).first().n
 
 
-def feed_window_alerts(spark: SparkSession, root: str, rows_per_trigger: int = 50_000) -> DataFrame:
+def feed_window_alerts(spark: SparkSession, root: str, least_per_trigger: int = 50_000) -> DataFrame:
     """Words per minute over the relayed lines, with alerts for frequent ones and late ones apart."""
     lines = read_table(spark, root, "relay_lines", ["sent_at", "received_at", "value"])
     store = fresh_path(spark, "relay-words")
-    stream = stage_table(lines, ["received_at"], fresh_path(spark, "relay-staged")).stream(rows_per_trigger=rows_per_trigger)
+    stream = stage_table(lines, ["received_at"], fresh_path(spark, "relay-staged")).stream(least_per_trigger=least_per_trigger)
     S.run_to_end(watch_words(stream, store, fresh_path(spark, "relay-checkpoint")))
     return words_per_minute(spark, store)
 

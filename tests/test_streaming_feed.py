@@ -39,3 +39,18 @@ def test_recoverable_dropped_total(spark, sf001):
     SF.recoverable_counts(spark, sf001, out, ckpt, staged=staged)
     exp = duck(sf001, f"SELECT count(*) AS d FROM ({SF._WORDS_SQL}) WHERE word IN ('a', 'b', 'c')").d[0]
     assert SF.recoverable_dropped_total(spark, out) == exp
+
+
+def test_replay_takes_a_bounded_number_of_micro_batches(spark):
+    from tablekit.session import fresh_path
+    from tablekit.streaming import sinks as S
+    from tablekit.streaming.source import MICRO_BATCHES, stage_table
+    staged = stage_table(spark.range(1000).repartition(7), ["id"], fresh_path(spark, "t-paced"))
+    sizes = []
+    query = (
+        staged.stream(least_per_trigger=5).writeStream.foreachBatch(lambda rows, _: sizes.append([tuple(r) for r in rows.collect()]))
+        .option("checkpointLocation", fresh_path(spark, "t-paced-checkpoint")).start()
+    )
+    S.run_to_end(query)
+    assert len(sizes) <= MICRO_BATCHES
+    assert sorted(r for rows in sizes for r in rows) == [(i, i) for i in range(1000)]
