@@ -134,31 +134,45 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int) -> DataFra
     return docs.mapInArrow(emit, "doc_id long, k long, t long, n long, print long, g long, prefix array<long>")
 
 
-def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``print``, the sorted ``shingles`` and marks ``m0, m1, ...`` of the sets
-    that ``wanted`` (``print``) names, and of few others."""
+def _chosen_sets(batch: pa.RecordBatch, table: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """``prints``, shingles end to end and sizes of the sets that are in the bit ``table``."""
+    for _, data, bounds in fp.pieces(batch, "text"):
+        sets = _Sets(data, bounds)
+        take = np.flatnonzero(in_table(table, sets.prints) & (sets.sizes > 0))
+        if len(take):
+            sizes = sets.sizes[take]
+            yield pa.array(fp.signed(sets.prints[take])), sets.values[fp.spread((sets.ends - sets.sizes)[take], sizes)], sizes
+
+
+def _set_marks(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``print`` and marks ``m0, m1, ...`` of the sets that ``wanted`` (``print``) names, and of few others."""
     table = docs.sparkSession.sparkContext.broadcast(bit_table(wanted, "print"))
+    names = [f"m{i}" for i in range(MARKS)]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, bounds in fp.pieces(batch, "text"):
-                sets = _Sets(data, bounds)
-                take = np.flatnonzero(in_table(table.value, sets.prints) & (sets.sizes > 0))
-                if not len(take):
-                    continue
-                sizes = sets.sizes[take]
-                values = sets.values[fp.spread((sets.ends - sets.sizes)[take], sizes)]
+            for prints, values, sizes in _chosen_sets(batch, table.value):
                 marks = word_marks(values.view(np.int64) & ((1 << 62) - 1), sizes)
+                yield pa.RecordBatch.from_arrays([prints, *(pa.array(marks[:, i]) for i in range(MARKS))], ["print", *names])
+
+    found = docs.select("text").mapInArrow(emit, "print long, " + ", ".join(f"{m} long" for m in names))
+    return found.groupBy("print").agg(*(F.first(m).alias(m) for m in names))
+
+
+def _whole_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``print`` and the sorted ``shingles`` of the sets that ``pairs`` (``a, b``) name, and of few others."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("print"))
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(wanted, "print"))
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for prints, values, sizes in _chosen_sets(batch, table.value):
+                ends = (np.concatenate([[0], np.cumsum(sizes)]) * 8).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(fp.signed(sets.prints[take])),
-                     pa.BinaryArray.from_buffers(pa.binary(), len(take), [
-                         None, pa.py_buffer((np.concatenate([[0], np.cumsum(sizes)]) * 8).astype(np.int32)), pa.py_buffer(values)]),
-                     *(pa.array(marks[:, i]) for i in range(MARKS))],
-                    ["print", "shingles", *(f"m{i}" for i in range(MARKS))])
+                    [prints, pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)])],
+                    ["print", "shingles"])
 
-    columns = ["shingles", *(f"m{i}" for i in range(MARKS))]
-    found = docs.select("text").mapInArrow(emit, "print long, shingles binary, " + ", ".join(f"m{i} long" for i in range(MARKS)))
-    return found.groupBy("print").agg(*(F.first(c).alias(c) for c in columns))
+    return docs.select("text").mapInArrow(emit, "print long, shingles binary").groupBy("print").agg(F.first("shingles").alias("shingles"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -199,20 +213,33 @@ def _group_lists(work: Workspace, groups: DataFrame, percent: int) -> DataFrame:
     return work.table(shared.select("token", "size", "pair", "g", "n", "at").union(alone), "lists")
 
 
-def _pivot_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
+def _alike(a: str, b: str, percent: int) -> tuple[Column, Column]:
+    """In how many marks the texts ``a`` and ``b`` of a join differ, and whether their sets can be similar then."""
+    differ = sum((F.bit_count(F.col(f"{a}.m{i}").bitwiseXOR(F.col(f"{b}.m{i}"))) for i in range(MARKS)), F.lit(0))
+    # Shingles in one set only are at most this share of both sizes; each changes one mark at most.
+    return differ, differ <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n")) / (100 + percent)
+
+
+def _pivot_pairs(lists: DataFrame, texts: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Every text of a list's groups with the first text of each of four groups: the
-    one with the fewest rarer shingles, which is likely in the middle, and three at random."""
+    one with the fewest rarer shingles, which is likely in the middle, and three at random.
+    Many share a shingle by chance only; marks rule those pairs out before whole sets are read."""
     by_chance = [F.min_by("g", F.xxhash64("g", F.lit(i))) for i in range(3)]
     pivots = lists.groupBy("token").agg(F.array_distinct(F.array(F.min_by("g", F.struct("at", "g")), *by_chance)).alias("pivots"))
     pairs = lists.join(pivots, "token").select("g", F.explode("pivots").alias("pivot")).distinct()
     heads = texts.groupBy("g").agg(F.min("print").alias("head"))
-    return (
+    pairs = (
         pairs.join(heads.withColumnRenamed("g", "pivot"), "pivot").join(texts.select("g", "print"), "g").where("print != head")
-        .select(F.least("print", "head").alias("a"), F.greatest("print", "head").alias("b")).distinct()
+        .select(F.least("print", "head").alias("pa"), F.greatest("print", "head").alias("pb")).distinct()
+    )
+    members = texts.select("print", "n").join(marks, "print")
+    return (
+        pairs.join(members.alias("a"), F.col("pa") == F.col("a.print")).join(members.alias("b"), F.col("pb") == F.col("b.print"))
+        .where(_alike("a", "b", percent)[1]).select(F.col("pa").alias("a"), F.col("pb").alias("b"))
     )
 
 
-def _open_pairs(lists: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(lists: DataFrame, texts: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of texts in different components ``ra, rb`` that may be similar.
     Groups are paired and filtered first, then expanded to their texts."""
     spans = texts.groupBy("g").agg(F.min("root").alias("low"), F.max("root").alias("high"))
@@ -235,15 +262,12 @@ def _open_pairs(lists: DataFrame, texts: DataFrame, sets: DataFrame, percent: in
         left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.part") == F.col("r.part")) & fits & ~one)
         .select(F.least("l.g", "r.g").alias("ga"), F.greatest("l.g", "r.g").alias("gb")).distinct()
     )
-    marks = [f"m{i}" for i in range(MARKS)]
-    members = texts.join(sets.select("print", *marks), "print")
+    members = texts.join(marks, "print")
     a, b = members.alias("a"), members.alias("b")
-    differ = sum((F.bit_count(F.col(f"a.{m}").bitwiseXOR(F.col(f"b.{m}"))) for m in marks), F.lit(0))
-    # Shingles in one set only are at most this share of both sizes; each changes one mark at most.
-    most = (100 - percent) * (F.col("a.n") + F.col("b.n")) / (100 + percent)
+    differ, alike = _alike("a", "b", percent)
     return (
         pairs.join(a, F.col("ga") == F.col("a.g")).join(b, F.col("gb") == F.col("b.g"))
-        .where((F.col("a.root") != F.col("b.root")) & (differ <= most))
+        .where((F.col("a.root") != F.col("b.root")) & alike)
         .select(F.col("a.print").alias("a"), F.col("b.print").alias("b"), F.col("a.root").alias("ra"), F.col("b.root").alias("rb"), differ.alias("differ"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("ra")).otherwise(F.col("rb")).alias("ra"),
                 F.when(F.col("a") < F.col("b"), F.col("rb")).otherwise(F.col("ra")).alias("rb"), "differ").distinct()
@@ -258,18 +282,21 @@ def _similar_sets(work: Workspace, docs: DataFrame, rows: DataFrame, percent: in
         .join(texts.groupBy("g").agg(F.count("*").alias("texts")), "g"), "groups")
     lists = _group_lists(work, groups, percent)
     texts = work.table(texts.join(lists.select("g").distinct(), "g", "left_semi"), "open-texts")
-    sets = work.table(_whole_sets(docs, texts), "sets")
-    tested = work.table(_linked(_pivot_pairs(lists, texts), sets, percent), "pivot-links")
+    marks = work.table(_set_marks(docs, texts), "marks")
+    pivots = work.table(_pivot_pairs(lists, texts, marks, percent), "pivots")
+    tested = work.table(_linked(pivots, work.table(_whole_sets(docs, pivots), "pivot-sets"), percent), "pivot-links")
     lists = work.table(lists.where("not pair"), "longer-lists")  # the two texts of a pair have met
     links, share, n = tested.where("linked").select("a", "b"), 1024, 0
     while True:
         n += 1
         roots = components(work, links, f"components-{n}")
         known = texts.join(roots.withColumnRenamed("v", "print"), "print", "left").select("print", "g", "n", F.coalesce("root", "print").alias("root"))
-        left = _open_pairs(lists, work.table(known, f"known-{n}"), sets, percent).join(tested, ["a", "b"], "left_anti")
+        left = _open_pairs(lists, work.table(known, f"known-{n}"), marks, percent).join(tested, ["a", "b"], "left_anti")
         left = work.table(left, f"open-{n}")
         if left.isEmpty():
             return roots
+        if n == 1:  # later rounds leave some of these pairs, never others
+            sets = work.table(_whole_sets(docs, left), "sets")
         # One link joins two components. So the likeliest pair of a text and another component goes first,
         # with one in 1,024 of the others, then one in 32 of those still open, then all that are left.
         likeliest = left.groupBy("a", "rb").agg(F.min_by("b", F.struct("differ", "b")).alias("b")).select("a", "b")

@@ -82,3 +82,14 @@ def test_texts_of_one_group_are_compared(spark, monkeypatch):
     rows = [(i, " ".join(changed(rng, base, rng.randint(0, 1)))) for i in range(80)]
     got = similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((tuple(r) for r in got), key=str) == expected(rows)
+
+
+def test_texts_with_a_common_passage_only_are_not_read_in_whole(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "shingle_frequencies", lambda docs: np.zeros(1 << ngram_join.FREQUENCY_BITS, np.uint8))
+    compared, linked = [], ngram_join._linked
+    monkeypatch.setattr(ngram_join, "_linked", lambda pairs, sets, percent: compared.append(pairs.count()) or linked(pairs, sets, percent))
+    passage = [f"p{i}" for i in range(10)]
+    rows = [(i, " ".join(passage + [f"w{i}-{j}" for j in range(50)])) for i in range(40)]
+    got = similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(i, 56, i) for i in range(40)]
+    assert sum(compared) == 0

@@ -79,7 +79,12 @@ def test_order_documents_without_parts(spark, odd, tmp_path, empty):
         assert all(r.customer is None for r in got.values())
 
 
-def test_order_documents_are_compressed(spark, sf001):
-    from tablekit.plans.orders import order_documents_json
-    files = order_documents_json(spark, sf001).inputFiles()
-    assert files and all(f.endswith(".json.gz") for f in files)
+def test_order_documents_are_compressed(spark, tmp_path):
+    for name, row, schema in (
+        ("orders", (1, 7), "o_orderkey long, o_custkey long"), ("customer", (7, "Ann"), "c_custkey long, c_name string"),
+        ("lineitem", (1, 2.0, 10.0, 0.5), "l_orderkey long, l_quantity double, l_extendedprice double, l_discount double"),
+    ):
+        spark.createDataFrame([row], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = orders.order_documents_json(spark, str(tmp_path))
+    assert [tuple(r) for r in got.collect()] == [(1, "Ann", 1, 2.0, 5.0)]
+    assert all(f.endswith(".json.gz") for f in got.inputFiles())
