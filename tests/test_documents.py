@@ -89,6 +89,20 @@ def test_document_topics(spark, sf001):
         assert g.sort_values("rank").weight.is_monotonic_decreasing
 
 
+def test_topics_hold_only_the_model_in_memory(spark):
+    """Two vocabularies that never meet become two topics, with nothing cached afterwards."""
+    from pyspark.ml.linalg import Vectors
+    from tablekit.operators.topics import fit_topics
+    rows = [(Vectors.sparse(20, {10 * (i % 2) + (i + j) % 10: 30.0 for j in range(6)}),) for i in range(200)]
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    model = fit_topics(spark.createDataFrame([*rows, (Vectors.sparse(20, {}),)], ["f"]), "f", 20, 2, 20, seed=1)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+    assert np.allclose(model.topics.sum(1), 1) and model.tokens == 200 * 6 * 30
+    first = model.topics[:, :10].sum(1)
+    assert sorted(first.round(1)) == [0, 1]
+    assert model.log_likelihood / model.tokens > -np.log(20)
+
+
 def test_quality_classifier(spark, sf001):
     got = D.text_quality_classifier(spark, sf001).toPandas()
     assert got.probability.between(0, 1).all()
