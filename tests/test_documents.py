@@ -73,6 +73,25 @@ def test_word2vec(spark, sf001):
     assert v.shape[1] == 3 and np.isfinite(v).all()
 
 
+def test_word_vectors_are_a_table(spark):
+    """Words of one context come close, and a text's vector is the mean of its words'."""
+    from tablekit.operators.word_vectors import deal, fit_word_vectors, mean_vectors
+    rng = np.random.default_rng(1)
+    # Made-up texts over two sets of ten words that never meet.
+    rows = [(i, [f"{'ab'[i % 2]}{w}" for w in rng.integers(0, 10, 40)]) for i in range(2000)] + [(2000, []), (None, ["once"])]
+    dealt = deal(spark.createDataFrame(rows, "id long, tokens array<string>"), 3)
+    model = fit_word_vectors(dealt, 3, 8, 1, seed=1).persist()
+    vectors = {r.word: np.array(r.vector) for r in model.collect()}
+    assert model.count() == 21 and {r.n for r in model.where("word = 'once'").collect()} == {1}
+    unit = {w: v / np.linalg.norm(v) for w, v in vectors.items()}
+    assert all(unit["a0"] @ unit[f"a{i}"] > unit["a0"] @ unit[f"b{j}"] for i in range(10) for j in range(10))
+    got = {r.id: r.vector for r in mean_vectors(dealt, model, "id", 8).collect()}
+    assert len(got) == len(rows)
+    for i, tokens in rows:
+        assert np.allclose(got[i], np.mean([vectors[t] for t in tokens], 0) if tokens else 0, atol=1e-6)
+    assert {r.word for r in fit_word_vectors(dealt, 3, 8, 2, seed=1).collect()} == set(vectors) - {"once"}
+
+
 def test_word_synonyms(spark, sf001):
     got = D.word_synonyms(spark, sf001).toPandas()
     assert list(got.pos) == [1, 2, 3, 4, 5]
