@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from tablekit.operators import graph as G
 from tablekit.plans import social as S
 
 from .conftest import assert_same, duck
@@ -96,3 +97,17 @@ def test_top_influencers(spark, sf001):
 def test_follower_clusters(spark, sf001):
     got = S.follower_clusters(spark, sf001).toPandas()
     assert set(got.cluster) <= {0, 1} and got.id.is_unique
+
+
+def test_closure_searches_only_beside_the_hub(spark):
+    ring = [(i, (i + 1) % 6) for i in range(6)]
+    tails = [(100, 0), (101, 100), (5, 200), (200, 201), (101, 300), (300, 201), (400, 401), (401, 402), (500, 500)]
+    edges = spark.createDataFrame(ring + tails, "src long, dst long")
+    got = [tuple(r) for r in G.transitive_closure(edges, max_rounds=8).collect()]
+    into, out = [*range(6), 100, 101], [*range(6), 200, 201]
+    beside = {(101, 100), (200, 201), (101, 300), (300, 201), (400, 401), (401, 402), (400, 402), (500, 500)}
+    assert len(got) == len(set(got))
+    assert set(got) == {(a, b) for a in into for b in out} | beside
+    ends = spark.createDataFrame([(i,) for i in range(6)], "id long")
+    rest = G._closure_beside(edges, ends, spark.createDataFrame([(i,) for i in into], "id long"), spark.createDataFrame([(i,) for i in out], "id long"), 3)
+    assert {tuple(r) for r in rest.collect()} == beside
