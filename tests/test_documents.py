@@ -3,7 +3,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tablekit.operators import similarity as SIM
 from tablekit.plans import documents as D
 
 from .conftest import assert_same, duck
@@ -142,3 +144,13 @@ def test_near_duplicates_recall(spark, sf001):
     for (a, b), d in got.items():
         assert math.isclose(d, 1 - len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
     assert not true or len(set(got) & true) >= 0.9 * len(true)
+
+
+def test_chance_pairs_of_a_frequent_item_stay_in_their_bucket(spark):
+    rows = [(i, ["the", *(f"w{i}-{j}" for j in range(2))]) for i in range(300)]
+    rows += [(1000, rows[7][1]), (1001, [*rows[9][1], "more"]), (7, ["other"])]
+    sets = spark.createDataFrame(rows, "id long, items array<string>")
+    got = {tuple(r) for r in SIM.minhash_similarity_join(sets, "id", "items", 0.6, 5, 42).collect()}
+    assert got == {(7, 1000, 0.0), (9, 1001, 0.25)}
+    hashed = sets.select(F.xxhash64("items").alias("print"), F.transform("items", lambda x: F.xxhash64(x)).alias("codes"), SIM.minhash_signature("items", 5, 42).alias("sig"))
+    assert SIM.near_sets(hashed.distinct(), 0.6).count() == 1
