@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from tablekit.operators import similarity
 from tablekit.plans import embeddings as EM
 from tablekit.plans import feed as FD
 from tablekit.plans import trial as TR
@@ -57,6 +58,20 @@ def test_lsh_join_and_nearest(spark, sf001):
         assert math.isclose(r.distance, d[0, idx[r.vec_id]], rel_tol=1e-5)
 
 
+def test_near_vectors_in_parts_of_a_bucket(spark, monkeypatch):
+    """Each near pair that shares a bucket comes once, however many chunks and tables it meets in."""
+    monkeypatch.setattr(similarity, "CELL_ROWS", 7)
+    x = np.random.default_rng(3).normal(size=(60, 4))
+    rows = [(i, v.tolist(), [int(v[0] > 0), int(v[1] > 1)]) for i, v in enumerate(x)]
+    hashed = spark.createDataFrame(rows, "id long, vector array<double>, buckets array<long>")
+    pairs = similarity.near_vectors(hashed, 2.0)
+    got = pairs.collect()
+    want = {(i, j) for i in range(60) for j in range(i + 1, 60)
+            if np.linalg.norm(x[i] - x[j]) < 2 and any(p == q for p, q in zip(rows[i][2], rows[j][2]))}
+    assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
+    assert all(math.isclose(r.distance, np.linalg.norm(x[r.a] - x[r.b]), rel_tol=1e-9) for r in got)
+
+
 def test_ks(spark, sf001):
     from tablekit.functions.distributions import kolmogorov_sf
     v = np.sort(TR.trial_values(spark, sf001).toPandas().value.values)
