@@ -46,8 +46,11 @@ def _ids(tokens: pa.ChunkedArray, words: pa.ChunkedArray) -> tuple[np.ndarray, n
 def _update(vectors: np.ndarray, moved: np.ndarray, ids: np.ndarray, steps: np.ndarray) -> None:
     """Add each word's summed steps, scaled down by how far it has moved before."""
     order = np.argsort(ids, kind="stable")
-    word, first = np.unique(ids[order], return_index=True)
-    step = np.add.reduceat(steps[order], first)
+    word, first, n = np.unique(ids[order], return_index=True, return_counts=True)
+    # Most words occur once in a batch; only the steps of the others need summing.
+    step, often = steps[order[first]], n > 1
+    if often.any():
+        step[often] = np.add.reduceat(steps[order[np.repeat(often, n)]], np.cumsum(n[often]) - n[often])
     moved[word] += np.square(step).mean(1)
     vectors[word] += RATE * step / np.sqrt(moved[word])[:, None]
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators import similarity as SIM
+from tablekit.operators import word_vectors as WV
 from tablekit.plans import documents as D
 
 from .conftest import assert_same, duck
@@ -100,6 +101,18 @@ def test_word_synonyms(spark, sf001):
     assert got.similarity.between(-1, 1).all() and got.similarity.is_monotonic_decreasing
 
 
+def test_word_synonyms_makes_tokens_once(spark, sf001, monkeypatch):
+    plans = []
+
+    def deal(texts, parts):
+        plans.append(texts._jdf.queryExecution().optimizedPlan().toString())
+        return WV.deal(texts, parts)
+
+    monkeypatch.setattr(D, "deal", deal)
+    D.word_synonyms(spark, sf001)
+    assert plans[0].count("a-z0-9_") == 1
+
+
 def test_document_topics(spark, sf001):
     got = D.document_topics(spark, sf001, k=4, vocab=500, iterations=3).toPandas()
     assert len(got) == 40
