@@ -9,6 +9,9 @@ table through Spark's exactly-once file sink.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +25,13 @@ ROWS_PER_TRIGGER = 50_000
 
 #: What sliding windows are put together from; divides their sizes and slides.
 PANE = "1 second"
+#: Microseconds of window starts that are summed together at least.
+STRETCH = 3_600_000_000
 
 
-def stage_views(spark: SparkSession, root: str) -> Staged:
-    """Stage page views for replay in arrival order."""
-    views = read_table(spark, root, "page_views", PAGE_VIEW_COLUMNS)
+def stage_views(spark: SparkSession, root: str, columns: Sequence[str] = PAGE_VIEW_COLUMNS) -> Staged:
+    """Stage the ``columns`` of page views that a job uses for replay in arrival order."""
+    views = read_table(spark, root, "page_views", [*columns])
     return stage_table(views, ["arrived_at"], fresh_path(spark, "views-staged"))
 
 
@@ -55,11 +60,23 @@ def _pane_counts(stream: DataFrame, pane: str, keys: list[str], watermark: str,
 
 def _slide(panes: DataFrame, size: str, slide: str, keys: list[str]) -> DataFrame:
     """Sum panes into the windows that hold them. ``size`` and ``slide`` are
-    multiples of the pane, so a pane lies in a window if its start does."""
+    multiples of the pane, so a pane lies in a window if its start does.
+
+    Panes are shuffled by the stretch of time in which their windows start, and only
+    then repeated for each window."""
+    length, step = (pd.Timedelta(x).value // 1000 for x in (size, slide))
+    stretch = max(STRETCH, length)
+    at = F.unix_micros("pane_start")
+    last = at - F.pmod(at, F.lit(step))
+    first = last - F.floor((last - at + length - 1) / step) * step
+    near = F.explode(F.sequence(F.floor(first / stretch), F.floor(last / stretch)))
+    dealt = panes.select("*", first.alias("first"), last.alias("last"), near.alias("stretch")).repartition("stretch", *keys)
+    starts = F.filter(F.sequence("first", "last", F.lit(step)), lambda s: F.floor(s / stretch) == F.col("stretch"))
     return (
-        panes.groupBy(F.window("pane_start", size, slide).alias("w"), *keys)
+        dealt.select("stretch", *keys, "n", "errors", F.explode(starts).alias("start"))
+        .groupBy("stretch", *keys, "start")
         .agg(F.sum("n").alias("n"), F.sum("errors").alias("errors"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "n", "errors")
+        .select(F.timestamp_micros("start").alias("window_start"), F.timestamp_micros(F.col("start") + length).alias("window_end"), *keys, "n", "errors")
     )
 
 
@@ -74,7 +91,7 @@ def _windowed_counts(stream: DataFrame, size: str, slide: str, keys: list[str],
 
 def page_view_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Views per URL within each one-second arrival batch (deliveries counted as arrived)."""
-    stream = stage_views(spark, root).stream(least_per_trigger=ROWS_PER_TRIGGER)
+    stream = stage_views(spark, root, ["arrived_at", "url", "status"]).stream(least_per_trigger=ROWS_PER_TRIGGER)
     counts = _windowed_counts(stream, "1 second", "1 second", ["url"], "10 seconds").select(
         F.col("w.start").alias("batch_start"), "url", "n"
     )
@@ -84,7 +101,7 @@ def page_view_batch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def page_view_sliding_counts(spark: SparkSession, root: str, size: str = "10 seconds", slide: str = "2 seconds") -> DataFrame:
     """Views per URL over 10-second arrival windows sliding every 2 seconds."""
-    stream = stage_views(spark, root).stream(least_per_trigger=ROWS_PER_TRIGGER)
+    stream = stage_views(spark, root, ["arrived_at", "url", "status"]).stream(least_per_trigger=ROWS_PER_TRIGGER)
     panes = _pane_counts(stream, PANE, ["url"], size, "page_view_sliding_counts")
     return _slide(panes, size, slide, ["url"]).drop("errors")
 
@@ -92,7 +109,7 @@ def page_view_sliding_counts(spark: SparkSession, root: str, size: str = "10 sec
 def zip_error_rate(spark: SparkSession, root: str, size: str = "30 seconds", slide: str = "2 seconds", threshold: float = 0.05) -> DataFrame:
     """Share of non-200 views per postal code (null code its own group) over
     30-second windows sliding every 2 seconds; alert when it reaches 5%."""
-    stream = stage_views(spark, root).stream(least_per_trigger=ROWS_PER_TRIGGER)
+    stream = stage_views(spark, root, ["arrived_at", "zip", "status"]).stream(least_per_trigger=ROWS_PER_TRIGGER)
     panes = _pane_counts(stream, PANE, ["zip"], size, "zip_error_rate")
     final = _slide(panes, size, slide, ["zip"]).withColumnRenamed("n", "views")
     ratio = F.col("errors").cast("double") / F.col("views")
@@ -108,7 +125,7 @@ def active_users_windowed(spark: SparkSession, root: str, size: str = "15 second
     The stream keeps one state row per pane and user; the distinct count
     per window is an aggregation of those rows.
     """
-    stream = stage_views(spark, root).stream(least_per_trigger=ROWS_PER_TRIGGER)
+    stream = stage_views(spark, root, ["arrived_at", "user_id", "status"]).stream(least_per_trigger=ROWS_PER_TRIGGER)
     panes = _pane_counts(stream, PANE, ["user_id"], size, "active_users_windowed")
     return _slide(panes, size, slide, ["user_id"]).groupBy("window_start", "window_end").agg(F.count_distinct("user_id").alias("users"))
 
@@ -117,7 +134,7 @@ def known_user_views(spark: SparkSession, root: str) -> DataFrame:
     """Each arriving view by a known account with its display name, keyed
     by its one-second arrival batch. A stateless stream-static join: the
     account table is joined to every micro-batch."""
-    stream = stage_views(spark, root).stream(least_per_trigger=ROWS_PER_TRIGGER)
+    stream = stage_views(spark, root, ["arrived_at", "view_id", "user_id"]).stream(least_per_trigger=ROWS_PER_TRIGGER)
     accounts = read_table(spark, root, "profiles", ["id", "name"]).withColumnRenamed("id", "user_id")
     joined = stream.join(accounts, "user_id").select(
         F.window("arrived_at", "1 second").start.alias("batch_start"), "view_id", "user_id", "name"
@@ -129,7 +146,7 @@ def known_user_views(spark: SparkSession, root: str) -> DataFrame:
 def url_running_counts(spark: SparkSession, root: str, trigger: str = "1 second") -> DataFrame:
     """Running views per URL, emitted in update mode at a fixed trigger
     interval with state in the checkpoint; stated by the final totals."""
-    stream = stage_views(spark, root).stream(least_per_trigger=max(1, ROWS_PER_TRIGGER // 5))
+    stream = stage_views(spark, root, ["arrived_at", "url"]).stream(least_per_trigger=max(1, ROWS_PER_TRIGGER // 5))
     totals = stream.groupBy("url").agg(F.count(F.lit(1)).alias("n"))
     sink = _run(totals, "url_running_counts", trigger=trigger)
     return S.last_write_wins(spark, sink, ["url"], ["n"])
