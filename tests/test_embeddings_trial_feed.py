@@ -58,6 +58,13 @@ def test_lsh_join_and_nearest(spark, sf001):
         assert math.isclose(r.distance, d[0, idx[r.vec_id]], rel_tol=1e-5)
 
 
+def test_lsh_join_leaves_out_missing_vectors(spark, tmp_path):
+    rows = [(1, [0.1, 0.2]), (2, None), (3, [0.1, 0.2]), (4, [0.1, 0.3])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1).write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = EM.embedding_lsh_join(spark, str(tmp_path)).collect()
+    assert {(1, 3)} <= {(r.vec_a, r.vec_b) for r in got} <= {(1, 3), (1, 4), (3, 4)}
+
+
 def test_near_vectors_in_parts_of_a_bucket(spark, monkeypatch):
     """Each near pair that shares a bucket comes once, however many chunks and tables it meets in."""
     monkeypatch.setattr(similarity, "CELL_ROWS", 7)
