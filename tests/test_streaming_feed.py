@@ -1,3 +1,5 @@
+import glob
+
 import pytest
 
 from tablekit.streaming import feed as SF
@@ -54,3 +56,11 @@ def test_replay_takes_a_bounded_number_of_micro_batches(spark):
     S.run_to_end(query)
     assert len(sizes) <= MICRO_BATCHES
     assert sorted(r for rows in sizes for r in rows) == [(i, i) for i in range(1000)]
+
+
+def test_staging_keeps_one_copy(spark):
+    from tablekit.session import fresh_path
+    from tablekit.streaming.source import stage_table
+    path = fresh_path(spark, "t-one-copy")
+    staged = stage_table(spark.range(100).repartition(3), ["id"], path)
+    assert staged.total == 100 and glob.glob(f"{path}*") == [path]
