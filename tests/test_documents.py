@@ -1,5 +1,6 @@
 import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -26,6 +27,25 @@ def test_matches_sql(spark, request, which, fn, sql):
     assert_same(fn(spark, root), duck(root, sql))
 
 
+@pytest.mark.parametrize("ids", ["once", "shared"])
+def test_terms_are_counted_text_by_text(spark, tmp_path, ids):
+    # Made-up texts: repeated words, only separators, empty, missing.
+    rows = [(1, "b a B, a_1 b"), (2, "a"), (3, " - "), (4, ""), (5, None), (6, "\u00e9t\u00e9 a a")]
+    if ids == "shared":
+        rows += [(1, "a b c"), (None, "a d"), (None, "d")]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    got = D.document_tf_idf(spark, str(tmp_path))
+    tf, df = Counter(), Counter()
+    for i, text in rows:
+        tf.update((i, w) for w in re.findall("[a-z0-9_]+", (text or "").lower()))
+    df.update(w for _, w in tf)
+    found = {(r.doc_id, r.term): (r.tf, r.weight) for r in got.collect()}
+    assert found == {k: (n, pytest.approx(n * math.log((len(rows) + 1) / (df[k[1]] + 1)))) for k, n in tf.items()}
+    plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan and "SortMergeJoin" not in plan  # texts are split once, terms are not sorted
+    assert ("HashAggregate(keys=[doc_id" in plan) == (ids == "shared")  # no task holds the terms of many texts
+
+
 def _texts(spark, root):
     return {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
 
