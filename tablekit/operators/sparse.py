similar_movies: add up products where their factors meet

Symptom: on 606,000 rating lines the query spilled 271 MB to disk, and one executor took 2216 MB.
Evidence: one stage (57 s of tasks, all of the spill) gathered 32 million products in hash tables by pair of movies, though pairs seldom repeat within a task.
Fix: shuffle the small blocks of ratings instead, so that one task finishes a block of movie pairs and passes on only pairs with enough common users; work out each pair's similarity once, not once for each of its movies. Beyond 262,144 user ids several tasks share a block and their sums are added up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1916 -> 1298 s, shuffle 4.04 -> 5.81 GB, spill 2.91 -> 0.00 GB, read 2.10 -> 0.88 GB, longest task 116 -> 29 s, peak JVM execution memory of a task 1577 -> 201 MB; at 6 GB of input CPU 6476 -> 5551 s, shuffle 16.83 -> 31.14 GB, spill 17.88 -> 0.00 GB, read 3.62 -> 3.59 GB, longest task 448 -> 55 s, peak JVM execution memory of a task 3188 -> 403 MB; with hot keys, at 1 GB of input CPU 1467 -> 1374 s, shuffle 4.04 -> 5.81 GB, spill 2.91 -> 0.00 GB, read 2.10 -> 0.88 GB, longest task 83 -> 32 s, peak JVM execution memory of a task 1711 -> 201 MB.

@@ -1,10 +1,12 @@
 """Sparse distributed matrices: entries ``(i, j, value)``, rows and blocks.
 
 A block holds the entries of a square of the matrix as three arrays. Products
-are formed block by block: the blocks of both factors meet once on their common
-index, every task multiplies the pairs it has got and adds up within them, and
-one aggregation adds the tasks' sums. Entries of a full column lie in many
-blocks, so a column that most rows have a value in is spread over many tasks.
+are formed block by block: the blocks of both factors meet on their common index,
+and the pairs that belong to one block of the result are multiplied and added up
+in one task. The factors are far smaller than their products, so the pairs are
+shuffled, not the products. Where the common index is long, several tasks share a
+block of the result, so a column that most rows have a value in fills no task, and
+one aggregation adds their sums.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Side of a block in the result of a product.
 SIDE = 1024
+#: Blocks along the common index that one task adds up for a block of the result.
+RUN = 256
 
 
 def entries_of_rows(rows: DataFrame, index: str, values: str) -> DataFrame:
@@ -54,18 +58,31 @@ def entries_of_blocks(blocks: DataFrame, height: int = SIDE, width: int = SIDE)
     return e.select((F.col("bi") * height + F.col("e.rows")).alias("i"), (F.col("bj") * width + F.col("e.columns")).alias("j"), F.col("e.values").alias("value"))
 
 
+def _sums(cell: tuple[int, int], total: np.ndarray, terms: np.ndarray) -> pa.RecordBatch:
+    place = np.flatnonzero(terms)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(cell[0] * SIDE + place // SIDE, pa.int64()), pa.array(cell[1] * SIDE + place % SIDE, pa.int64()),
+         pa.array(total[place]), pa.array(terms[place])],
+        ["i", "j", "value", "terms"])
+
+
 def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of products for each pair of blocks with a common row range."""
+    """Sums of products of pairs of blocks, added up over pairs in a row that belong
+    to the same block ``ci, cj`` of the result."""
+    cell = None
     for batch in batches:
         for row in range(len(batch)):
             part = {name: batch.column(name)[row] for name in batch.schema.names}
+            if cell != (here := (part["ci"].as_py(), part["cj"].as_py())):
+                if cell is not None:
+                    yield _sums(cell, total, terms)
+                cell, total, terms = here, np.zeros(SIDE * SIDE), np.zeros(SIDE * SIDE, np.int64)
             ka, i, v, kb, j, w = (part[n].values.to_numpy(zero_copy_only=False) for n in ("ka", "i", "v", "kb", "j", "w"))
             order = np.argsort(kb, kind="stable")
             kb, j, w = kb[order], j[order], w[order]
             first, stop = np.searchsorted(kb, ka), np.searchsorted(kb, ka, "right")
             size = stop - first
             ends = np.cumsum(size)
-            total, terms = np.zeros(SIDE * SIDE), np.zeros(SIDE * SIDE, np.int64)
             cuts = np.searchsorted(ends, np.arange(0, int(ends[-1]) if len(ends) else 0, 1 << 20))  # about a million terms at a time
             for lo, hi in zip(cuts, np.append(cuts[1:], len(ka))):
                 left = np.repeat(np.arange(lo, hi), size[lo:hi])
@@ -73,22 +90,25 @@ def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 place = i[left].astype(np.int64) * SIDE + j[right]
                 total += np.bincount(place, v[left] * w[right], SIDE * SIDE)
                 terms += np.bincount(place, minlength=SIDE * SIDE)
-            place = np.flatnonzero(terms)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part["ci"].as_py() * SIDE + place // SIDE, pa.int64()), pa.array(part["cj"].as_py() * SIDE + place % SIDE, pa.int64()),
-                 pa.array(total[place]), pa.array(terms[place])],
-                ["i", "j", "value", "terms"])
+    if cell is not None:
+        yield _sums(cell, total, terms)
 
 
 def multiply(a: DataFrame, b: DataFrame, upper: bool = False, height: int = SIDE) -> DataFrame:
     """The product of ``a`` and ``b``: ``i, j, value`` and the number of ``terms`` that
     were added. Places without terms give no row. With ``upper``, only places on
     and above the diagonal, up to whole blocks, are worked out. ``height`` is how
-    many values of the common index share a block."""
+    many values of the common index share a block. ``b`` is read twice."""
     left = blocks_of_entries(transpose(a), height).select("bi", F.col("bj").alias("ci"), F.col("rows").alias("ka"), F.col("columns").alias("i"), F.col("values").alias("v"))
     right = blocks_of_entries(b, height).select("bi", F.col("bj").alias("cj"), F.col("rows").alias("kb"), F.col("columns").alias("j"), F.col("values").alias("w"))
     pairs = left.join(right, "bi")
     if upper:
         pairs = pairs.where("ci <= cj")
-    sums = pairs.drop("bi").mapInArrow(_products, "i long, j long, value double, terms long")
-    return sums.groupBy("i", "j").agg(F.sum("value").alias("value"), F.sum("terms").alias("terms"))
+    run = F.floor(F.col("bi") / RUN)
+    sums = pairs.repartition("ci", "cj", run).sortWithinPartitions("ci", "cj").drop("bi").mapInArrow(
+        _products, "i long, j long, value double, terms long")
+    first, last = b.agg(F.min(F.floor(F.col("i") / (height * RUN))), F.max(F.floor(F.col("i") / (height * RUN)))).first()
+    if first == last:  # each block of the result was added up by one task
+        return sums
+    # Places seldom repeat within a task, so adding up before the shuffle would only fill memory.
+    return sums.repartition("i", "j").groupBy("i", "j").agg(F.sum("value").alias("value"), F.sum("terms").alias("terms"))

@@ -309,15 +309,17 @@ def similar_movies(spark: SparkSession, root: str, k: int = 10, least_common: in
     ``least_common`` users rated are left out.
     """
     best = ratings(spark, root).groupBy("user_id", "movie_id").agg(F.max("rating").alias("value"))
-    entries = best.select(F.col("user_id").cast("long").alias("i"), F.col("movie_id").cast("long").alias("j"), "value")
-    products = cut_lineage(multiply(transpose(entries), entries, upper=True).where("i <= j"))
-    norms = products.where("i = j").select(F.col("i").alias("movie"), F.col("value").alias("norm"))
+    entries = cut_lineage(best.select(F.col("user_id").cast("long").alias("i"), F.col("movie_id").cast("long").alias("j"), "value"))
+    needed = F.expr("i = j") | (F.expr("i < j") & (F.col("terms") >= least_common))
+    products = cut_lineage(multiply(transpose(entries), entries, upper=True).where(needed))
+    norms = products.where("i = j").select(F.col("i").alias("movie"), F.col("value").alias("norm")).hint("shuffle_hash")
     pairs = (
-        products.where((F.col("i") < F.col("j")) & (F.col("terms") >= least_common))
+        products.where("i < j")
         .join(norms.toDF("i", "ni"), "i").join(norms.toDF("j", "nj"), "j")
         .withColumn("similarity", F.round(F.col("value") / F.sqrt(F.col("ni") * F.col("nj")), 9))
     )
-    both = pairs.select("i", "j", "similarity", "terms").union(pairs.select("j", "i", "similarity", "terms")).toDF("movie_id", "similar_id", "similarity", "common")
+    ways = F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j")))
+    both = pairs.select(F.inline(ways).alias("movie_id", "similar_id"), "similarity", F.col("terms").alias("common"))
     top = top_k_per_group(both, ["movie_id"], [F.col("similarity").desc(), F.col("similar_id")], k)
     return top.select(F.col("movie_id").cast("int"), F.col("rank").cast("int"), F.col("similar_id").cast("int"), "similarity", "common")
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablekit.operators import graph as G
 from tablekit.operators import sparse as M
@@ -18,8 +19,10 @@ def entries(spark, m):
     return spark.createDataFrame([(i, j, float(m[i, j])) for i, j in zip(*map(lambda x: x.tolist(), np.nonzero(m)))], "i long, j long, value double")
 
 
-def test_products_and_layouts(spark, monkeypatch):
+@pytest.mark.parametrize("run", [2, 256], ids=["shared blocks", "whole blocks"])
+def test_products_and_layouts(spark, monkeypatch, run):
     monkeypatch.setattr(M, "SIDE", 8)
+    monkeypatch.setattr(M, "RUN", run)
     rng = np.random.default_rng(2)
     a, b = (np.where(rng.random(s) < 0.3, rng.integers(-4, 5, s), 0) for s in ((20, 33), (33, 17)))
     got = np.zeros((20, 17))
@@ -34,6 +37,20 @@ def test_products_and_layouts(spark, monkeypatch):
         assert sorted(map(tuple, same.collect())) == sorted(map(tuple, entries(spark, a).collect()))
 
 
+@pytest.mark.parametrize("run", [1, 256])
+def test_products_are_not_summed_in_memory(spark, monkeypatch, run):
+    """Blocks of the result are added up where their factors meet. Sums of several
+    tasks are shuffled first, so no task gathers places that don't repeat there."""
+    monkeypatch.setattr(M, "RUN", run)
+    m = spark.range(6000).select("id", (F.col("id") * 7 % 3000).alias("j"), F.lit(2.0).alias("value")).toDF("i", "j", "value")
+    got = M.multiply(M.transpose(m), m)
+    assert got.agg(F.count("*"), F.sum("value"), F.sum("terms")).first() == (3000, 24000.0, 6000)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    between = plan.split("MapInArrow")[0]
+    assert between.count("Exchange") == between.count("HashAggregate") / 2 == (run == 1)
+    assert "HashAggregate" not in between[between.rfind("Exchange"):]
+
+
 def test_wrong_entries_are_refused(spark):
     for rows in ([(0, 5, 1.0)], [(0, 1, 1.0), (0, 1, 2.0)]):
         with pytest.raises(Exception):
