@@ -71,10 +71,12 @@ def order_totals(spark: SparkSession, path: str) -> DataFrame:
     """Totals of the order documents in ``path``, one row per order.
 
     The files are queried in SQL by their path, with the schema that Spark infers
-    from them. JSON leaves out nulls, so a field that no document has is missing
-    from that schema as well; it counts as null here.
+    from them. That takes a pass over all documents, so there is one such query. JSON
+    leaves out nulls, so a field that no document has is missing from that schema as
+    well; it counts as null here.
     """
-    known = spark.sql(f"SELECT * FROM json.`{path}` LIMIT 0").schema
+    documents = spark.sql(f"SELECT * FROM json.`{path}`")
+    known = documents.schema
 
     def has(schema: DataType, *names: str) -> bool:
         for name in names:
@@ -91,13 +93,13 @@ def order_totals(spark: SparkSession, path: str) -> DataFrame:
     def total(value: str) -> str:
         return f"aggregate(items, 0D, (s, x) -> s + coalesce({value}, 0D))" if has(known, "items") else "0D"
 
-    return spark.sql(f"""
-        SELECT {"CAST(o_orderkey AS BIGINT)" if has(known, "o_orderkey") else "CAST(NULL AS BIGINT)"} AS order_id,
-               {"customer.c_name" if has(known, "customer", "c_name") else "CAST(NULL AS STRING)"} AS customer,
-               {"CAST(size(items) AS BIGINT)" if has(known, "items") else "0L"} AS lines,
-               {total(factor("l_quantity"))} AS quantity,
-               {total(f"{factor('l_extendedprice')} * (1 - {factor('l_discount')})")} AS revenue
-        FROM json.`{path}`""")
+    return documents.selectExpr(
+        f"{'CAST(o_orderkey AS BIGINT)' if has(known, 'o_orderkey') else 'CAST(NULL AS BIGINT)'} AS order_id",
+        f"{'customer.c_name' if has(known, 'customer', 'c_name') else 'CAST(NULL AS STRING)'} AS customer",
+        f"{'CAST(size(items) AS BIGINT)' if has(known, 'items') else '0L'} AS lines",
+        f"{total(factor('l_quantity'))} AS quantity",
+        f"{total(factor('l_extendedprice') + ' * (1 - ' + factor('l_discount') + ')')} AS revenue",
+    )
 
 
 ORDER_DOCUMENTS_JSON_SQL = """

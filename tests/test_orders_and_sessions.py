@@ -88,3 +88,17 @@ def test_order_documents_are_compressed(spark, tmp_path):
     got = orders.order_documents_json(spark, str(tmp_path))
     assert [tuple(r) for r in got.collect()] == [(1, "Ann", 1, 2.0, 5.0)]
     assert all(f.endswith(".json.gz") for f in got.inputFiles())
+
+
+def test_order_documents_are_inferred_once(spark, tmp_path):
+    documents = str(tmp_path / "documents")
+    spark.createDataFrame([(1, [(2.0, 10.0, 0.5), (None, 4.0, None)])], "o_orderkey long, items array<struct<l_quantity: double, l_extendedprice: double, l_discount: double>>").write.json(documents)
+    context = spark.sparkContext
+    context.setJobGroup("order totals", "order totals")
+    try:
+        totals = orders.order_totals(spark, documents)
+        jobs = context.statusTracker().getJobIdsForGroup("order totals")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1
+    assert [tuple(r) for r in totals.collect()] == [(1, None, 2, 2.0, 5.0)]
