similar_movies: deal the ranking of pairs over more tasks as pairs grow

Symptom: on 6,060,000 rating lines, the stage that ranks each movie's neighbours still spilled to disk.
Evidence: it sorted 60 million rows in 9 tasks, since Spark sizes tasks by their input, and each pair is sorted both ways round.
Fix: give that stage a number of tasks that grows with the number of pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1916 -> 1298 s, shuffle 4.04 -> 5.81 GB, spill 2.91 -> 0.00 GB, read 2.10 -> 0.88 GB, longest task 116 -> 29 s, peak JVM execution memory of a task 1577 -> 201 MB; at 6 GB of input CPU 6476 -> 5551 s, shuffle 16.83 -> 31.14 GB, spill 17.88 -> 0.00 GB, read 3.62 -> 3.59 GB, longest task 448 -> 55 s, peak JVM execution memory of a task 3188 -> 403 MB; with hot keys, at 1 GB of input CPU 1467 -> 1374 s, shuffle 4.04 -> 5.81 GB, spill 2.91 -> 0.00 GB, read 2.10 -> 0.88 GB, longest task 83 -> 32 s, peak JVM execution memory of a task 1711 -> 201 MB.

@@ -18,6 +18,8 @@ from tablekit.session import cut_lineage, read_table
 from tablekit.sources.logs import _DECIMAL, _INT, scan_ratings, valid_ratings
 
 SPLIT_SEED = 42
+#: Pairs of movies that one task ranks.
+PAIRS_PER_TASK = 500_000
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -313,9 +315,10 @@ def similar_movies(spark: SparkSession, root: str, k: int = 10, least_common: in
     needed = F.expr("i = j") | (F.expr("i < j") & (F.col("terms") >= least_common))
     products = cut_lineage(multiply(transpose(entries), entries, upper=True).where(needed))
     norms = products.where("i = j").select(F.col("i").alias("movie"), F.col("value").alias("norm")).hint("shuffle_hash")
+    tasks = 1 + products.count() // PAIRS_PER_TASK  # each sorts its pairs, both ways round
     pairs = (
         products.where("i < j")
-        .join(norms.toDF("i", "ni"), "i").join(norms.toDF("j", "nj"), "j")
+        .join(norms.toDF("i", "ni"), "i").repartition(tasks, "j").join(norms.toDF("j", "nj"), "j")
         .withColumn("similarity", F.round(F.col("value") / F.sqrt(F.col("ni") * F.col("nj")), 9))
     )
     ways = F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j")))

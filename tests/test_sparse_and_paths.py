@@ -3,6 +3,7 @@
 import heapq
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -116,3 +117,13 @@ def test_against_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same(ratings.similar_movies(spark, root), duck(root, ratings.SIMILAR_MOVIES_SQL))
     assert_same(social.follower_label_propagation(spark, root), duck(root, social.FOLLOWER_LABEL_PROPAGATION_SQL))
+
+
+def test_similar_movies_bound_the_pairs_of_a_task(spark, odd, monkeypatch):
+    """The tasks that rank pairs grow in number with the pairs, not in size."""
+    monkeypatch.setattr(ratings, "PAIRS_PER_TASK", 50)
+    got = ratings.similar_movies(spark, odd)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    tasks = int(re.search(r"hashpartitioning\(j#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same(got, duck(odd, ratings.SIMILAR_MOVIES_SQL))
